@@ -52,13 +52,17 @@ def parse_value(c: Column) -> Column:
     return F.coalesce(F.when(~is_dash_or_null(c), rounded), F.lit(0).cast(MONEY))
 
 
+def exact_ratio(num: Column, den: Column) -> Column:
+    """``num / den`` as a decimal with 14 places; null when ``den`` is 0 or null."""
+    return F.try_divide(num.cast(_OPERAND), den.cast(_OPERAND))
+
+
 def div_round(num: Column, den: Column, places: int = 2) -> Column:
     """``num / den`` computed in exact decimals and rounded half away from zero.
 
     Null when ``den`` is 0 or null. The result is a double.
     """
-    q = F.try_divide(num.cast(_OPERAND), den.cast(_OPERAND))
-    return F.round(q, places).cast("double")
+    return F.round(exact_ratio(num, den), places).cast("double")
 
 
 def round_money(c: Column, places: int = 2) -> Column:

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockledger.operators import arrivals, charts, checks, cleaning, companies, items, matching, reports, sampling, stock
 from stockledger.operators import catalog as cat
-from stockledger.operators import charts, cleaning, matching, reports
 from stockledger.plans.build import build, fact
 from stockledger.session import new_table_path, save_table
 from stockledger.sources import deliveries
@@ -175,3 +175,142 @@ def turnover_threshold_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_value_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.company_value_measures(company_monthly_values(spark, tables_dir))
+
+
+# Company analytics.
+def company_share_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_share_of_stock(fact(spark, tables_dir))
+
+
+def company_turnover_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_turnover_rank(company_turnover(spark, tables_dir))
+
+
+def company_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_year_over_year(company_monthly_values(spark, tables_dir))
+
+
+def stock_value_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.stock_value_rollup(fact(spark, tables_dir))
+
+
+def stale_stock_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.stale_stock_by_company(fact(spark, tables_dir))
+
+
+def company_item_count_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_item_count_by_month(fact(spark, tables_dir))
+
+
+def company_dsi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_dsi_summary(days_sales_of_inventory(spark, tables_dir))
+
+
+def approx_distinct_items_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.approx_distinct_items_by_company(fact(spark, tables_dir))
+
+
+def dsi_percentiles_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.dsi_percentiles_by_company(days_sales_of_inventory(spark, tables_dir))
+
+
+# Depot and item stock analytics.
+def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build(spark, tables_dir).ledger
+
+
+def depot_monthly_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.depot_monthly_values(_ledger(spark, tables_dir))
+
+
+def depot_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.depot_turnover(_ledger(spark, tables_dir))
+
+
+def depot_item_dsi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.depot_item_dsi(_ledger(spark, tables_dir))
+
+
+def stock_position_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_position_latest(_ledger(spark, tables_dir))
+
+
+def item_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.item_lifecycle(_ledger(spark, tables_dir))
+
+
+def dead_stock_items(spark: SparkSession, tables_dir: str, n: int = 6) -> DataFrame:
+    return stock.dead_stock_items(_ledger(spark, tables_dir), n)
+
+
+def stockout_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stockout_events(_ledger(spark, tables_dir))
+
+
+def opening_continuity_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.opening_continuity_breaks(_ledger(spark, tables_dir))
+
+
+def top_items_by_closing_value(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return items.top_items_by_closing_value(_ledger(spark, tables_dir), k)
+
+
+def abc_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.abc_classification(_ledger(spark, tables_dir))
+
+
+def item_monthly_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.item_monthly_movement(_ledger(spark, tables_dir))
+
+
+def unit_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.unit_price_changes(_ledger(spark, tables_dir))
+
+
+def unit_value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.unit_value_outliers(_ledger(spark, tables_dir))
+
+
+def heavy_hitter_items(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    return items.heavy_hitter_items(_ledger(spark, tables_dir), k)
+
+
+def audit_sample_lines(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 0
+) -> DataFrame:
+    return sampling.audit_sample_lines(_ledger(spark, tables_dir), fraction, seed)
+
+
+# Data-quality checks.
+def quantity_balance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.quantity_balance_breaks(_ledger(spark, tables_dir))
+
+
+def negative_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.negative_stock_lines(_ledger(spark, tables_dir))
+
+
+def duplicate_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_item_lines(build(spark, tables_dir).lines)
+
+
+# Delivery audits.
+def redelivered_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.redelivered_statements(load_tables(spark, tables_dir).files)
+
+
+def reissue_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return arrivals.reissue_line_changes(t.files, t.lines)
+
+
+def late_statements(spark: SparkSession, tables_dir: str, days: int = 45) -> DataFrame:
+    return arrivals.late_statements(build(spark, tables_dir).current, days)
+
+
+def statement_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.statement_arrival_lag(load_tables(spark, tables_dir).files)
+
+
+def missing_statement_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return arrivals.missing_statement_months(build(spark, tables_dir).current)
