@@ -25,12 +25,16 @@ def _entries(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.col("product_name").alias("item"), "sno", "company_name")
 
 
+def attach_companies(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Lines paired with every catalog entry of equal name that has a company, keeping
+    all the lines' columns and adding ``sno`` and ``company_name``."""
+    entries = _entries(catalog).where(F.col("company_name").isNotNull())
+    return lines.join(entries, "item", "inner")
+
+
 def matched_ledger(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Ledger lines paired with every catalog entry of equal name that has a company."""
-    entries = _entries(catalog).where(F.col("company_name").isNotNull())
-    return ledger.join(entries, "item", "inner").select(
-        "line_id", "sno", "company_name", *_FACT_TAIL
-    )
+    return attach_companies(ledger, catalog).select("line_id", "sno", "company_name", *_FACT_TAIL)
 
 
 def ledger_with_company(ledger: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -202,7 +202,20 @@ def days_sales_of_inventory(fact: DataFrame, days: int = DSI_DAYS) -> DataFrame:
     figure is in true days only for an item with twelve monthly rows. Items
     whose issues sum to 0 are dropped; zero and negative results stay.
     """
-    sums = item_stock_sums(fact, [COMPANY, "item"]).where(F.col("total_issues") != 0)
+    return _dsi_rows(item_stock_sums(fact, [COMPANY, "item"]), days)
+
+
+def dsi_from_stock_sums(parts: DataFrame, days: int = DSI_DAYS) -> DataFrame:
+    """Days sales of inventory from partial :func:`item_stock_sums` (for example one per
+    statement file), summed per company and item first."""
+    sums = parts.groupBy(COMPANY, "item").agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "stock_sum", "total_issues", "zero_inventory_count")]
+    )
+    return _dsi_rows(sums, days)
+
+
+def _dsi_rows(sums: DataFrame, days: int) -> DataFrame:
+    sums = sums.where(F.col("total_issues") != 0)
     return sums.select(
         "item",
         COMPANY,

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from stockledger.operators import arrivals, charts, checks, cleaning, companies, items, matching, reports, sampling, stock
 from stockledger.operators import catalog as cat
-from stockledger.plans.build import build, fact
+from stockledger.plans import report_run
+from stockledger.plans.build import build, build_from_tables, fact
 from stockledger.session import new_table_path, save_table
+from stockledger.sources.report_files import read_report
 from stockledger.sources import deliveries
 from stockledger.sources.tables import load_tables
 
@@ -314,3 +316,44 @@ def statement_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_statement_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.missing_statement_months(build(spark, tables_dir).current)
+
+
+# The whole job, its files and the dashboard.
+def stock_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eight stock reports below ``out_dir`` (a fresh folder by default) and
+    return each report's row count and the matched row count."""
+    out = out_dir or new_table_path(spark, "reports")
+    return report_run.run_reports(spark, tables_dir, out)
+
+
+def report_files_readback(
+    spark: SparkSession,
+    tables_dir: str,
+    report: str = "monthly_values_companywise",
+    reports_dir: str | None = None,
+) -> DataFrame:
+    """Load one written report folder with its declared schema; without ``reports_dir``
+    the reports are first written to a fresh folder."""
+    if reports_dir is None:
+        reports_dir = new_table_path(spark, "reports")
+        report_run.run_reports(spark, tables_dir, reports_dir)
+    return read_report(spark, f"{reports_dir}/{report}", report)
+
+
+def dashboard_data_refresh(
+    spark: SparkSession, tables_dir: str, reports_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Reload the written reports and derive every chart table in one run."""
+    if reports_dir is None:
+        reports_dir = new_table_path(spark, "reports")
+        report_run.run_reports(spark, tables_dir, reports_dir)
+    return report_run.refresh_dashboard(spark, reports_dir, out_dir or new_table_path(spark, "dashboard"))
+
+
+def ledger_as_of(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """The ledger as it stood at ``as_of`` (a timestamp), from the deliveries that had
+    arrived by then; without ``as_of``, from all deliveries."""
+    t = load_tables(spark, tables_dir)
+    if as_of is not None:
+        t = t._replace(files=t.files.where(F.col("arrived_at") <= F.lit(as_of).cast("timestamp")))
+    return build_from_tables(t).ledger
