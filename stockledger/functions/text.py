@@ -36,5 +36,5 @@ def blank_to_null(c: Column) -> Column:
 def spelling_form(c: Column) -> Column:
     """Upper case with tabs and no-break spaces made spaces, space runs collapsed
     and the ends trimmed: the form under which item spellings are compared."""
-    spaced = F.regexp_replace(F.upper(c), "[\t ]", " ")
+    spaced = F.regexp_replace(F.upper(c), r"[\t\u00a0]", " ")
     return F.trim(F.regexp_replace(spaced, " +", " "))

@@ -13,7 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.operators import arrivals, charts, checks, cleaning, companies, items, matching, reports, sampling, stock
+from stockledger.operators import (
+    arrivals,
+    charts,
+    checks,
+    cleaning,
+    companies,
+    items,
+    matching,
+    prediction,
+    reports,
+    sampling,
+    similarity,
+    stock,
+)
 from stockledger.operators import catalog as cat
 from stockledger.plans import report_run
 from stockledger.plans.build import build, build_from_tables, fact
@@ -357,3 +370,28 @@ def ledger_as_of(spark: SparkSession, tables_dir: str, as_of: str | None = None)
     if as_of is not None:
         t = t._replace(files=t.files.where(F.col("arrived_at") <= F.lit(as_of).cast("timestamp")))
     return build_from_tables(t).ledger
+
+
+# Learning, forecasting and name similarity.
+def predicted_company_for_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = build(spark, tables_dir)
+    unmatched = matching.unmatched_ledger(b.ledger, b.catalog)
+    return prediction.predicted_company_for_unmatched(unmatched, b.catalog)
+
+
+def company_model_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prediction.company_model_accuracy(build(spark, tables_dir).catalog)
+
+
+def issue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prediction.issue_forecast(fact(spark, tables_dir))
+
+
+def item_fuzzy_catalog_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = build(spark, tables_dir)
+    unmatched = matching.unmatched_ledger(b.ledger, b.catalog)
+    return similarity.item_fuzzy_catalog_match(unmatched, b.catalog)
+
+
+def item_name_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similarity.item_name_clusters(_ledger(spark, tables_dir))
