@@ -11,9 +11,14 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _OPERAND = "decimal(24,4)"
 
 
+# White space stripped from both ends of a measure cell: space, tab, line breaks,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+
 def trim_white(c: Column) -> Column:
-    """Strip white space (space, tab, line breaks) from both ends."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Strip white space from both ends."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_dash_or_null(c: Column) -> Column:
@@ -30,12 +35,9 @@ def parse_quantity(c: Column) -> Column:
 
     Null, '-' and anything that is not a decimal number give 0.
     """
-    text = trim_white(c)
-    whole = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    return F.coalesce(
-        F.when(~is_dash_or_null(c) & is_decimal_text(c), whole.try_cast("int")),
-        F.lit(0),
-    ).cast("int")
+    # Casting the exact decimal to int truncates toward zero; too large gives null, then 0.
+    whole = exact_number(c).try_cast("int")
+    return F.coalesce(F.when(~is_dash_or_null(c), whole), F.lit(0)).cast("int")
 
 
 def exact_number(c: Column) -> Column:

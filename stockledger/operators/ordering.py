@@ -31,9 +31,10 @@ def running_total(
     spark = df.sparkSession
     work_dir(spark)
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Materialise the input once: sampling the range bounds and slicing both read it.
+    source = df.withColumn("_value", value).checkpoint(eager=True)
     sliced = (
-        df.withColumn("_value", value)
-        .repartitionByRange(n, *order)
+        source.repartitionByRange(n, *order)
         .withColumn(RANGE, F.spark_partition_id())
         .checkpoint(eager=True)
     )

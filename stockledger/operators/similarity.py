@@ -90,7 +90,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
     join and an aggregate; labels are checkpointed every round to keep plans short.
     The loop ends when no label changes.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = (
+        edges.select("a", "b")
+        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        .distinct()
+        .checkpoint(eager=True)
+    )
     labels = nodes.select("node", "label").checkpoint(eager=True)
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
@@ -112,7 +117,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
 def item_name_clusters(ledger: DataFrame) -> DataFrame:
     """Clusters of item spellings joined by chains of one-character edits between their
     forms (upper case, tabs and no-break spaces as spaces, spaces collapsed and trimmed)."""
-    items = ledger.select("item").distinct().withColumn("form", spelling_form(F.col("item")))
+    items = ledger.select("item").distinct().withColumn("form", spelling_form(F.col("item"))).checkpoint(eager=True)
     forms = items.groupBy("form").agg(F.min("item").alias("label"))
     links = _one_edit_links(forms.select("form"))
     labels = connected_labels(forms.select(F.col("form").alias("node"), "label"), links)
