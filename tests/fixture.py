@@ -71,3 +71,34 @@ def write_fixture(spark, folder: str) -> str:
     spark.createDataFrame(lines, STATEMENT_LINES_SCHEMA).write.parquet(f"{folder}/statement_lines.parquet")
     spark.createDataFrame(CATALOG, PRODUCT_LIST_SCHEMA).write.parquet(f"{folder}/product_list.parquet")
     return folder
+
+
+def _csv_cell(v):
+    if v is None:
+        return ""
+    if any(ch in v for ch in ',"') or v != v.strip(" "):
+        return '"' + v.replace('"', '""') + '"'
+    return v
+
+
+def write_fixture_csv(folder: str) -> tuple[str, str]:
+    """Write the statements as CSV files in a depot subfolder, plus files that are not
+    statements, and the catalog as a CSV with a header. Returns (statements, catalog)."""
+    import os
+
+    depot = f"{folder}/statements/D00001"
+    os.makedirs(depot)
+    for month, rows in STATEMENTS.items():
+        with open(f"{depot}/{month}.csv", "w") as fh:
+            for cells in rows:
+                fh.write(",".join(_csv_cell(c) for c in cells) + "\n")
+    with open(f"{depot}/2023-06-01.CSV", "w") as fh:
+        fh.write("ALPHA DROPS 5ML,1,1,1,1,1,1,1,1,1\n")
+    with open(f"{depot}/notes.txt", "w") as fh:
+        fh.write("not a statement\n")
+    catalog = f"{folder}/catalog.csv"
+    with open(catalog, "w") as fh:
+        fh.write("SNo.,ITEM CODE,ITEM DESCRIPTION,Company\n")
+        for row in CATALOG:
+            fh.write(",".join(_csv_cell(c) for c in row) + "\n")
+    return f"{folder}/statements", catalog
