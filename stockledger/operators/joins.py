@@ -1,0 +1,32 @@
+"""Join helpers that broadcast a side only behind a check of its size.
+
+The small sides of the ledger's joins (the delivery in force per statement
+path, the product catalog) grow with the number of files and catalog
+entries, not with the number of lines, and are usually small enough to
+broadcast, which keeps the large line table from being shuffled for the
+join and makes a hot key harmless. Their row count is checked first; above
+the limit the join is left to the optimizer (a shuffle join with adaptive
+skew splitting). The limit is read from the session setting
+``stockledger.broadcast.maxRows``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_ROWS_KEY = "stockledger.broadcast.maxRows"
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(MAX_ROWS_KEY, str(DEFAULT_MAX_ROWS)))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    if limit <= 0:
+        return df
+    rows = df.limit(limit + 1).count()
+    return F.broadcast(df) if rows <= limit else df

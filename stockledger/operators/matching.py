@@ -3,10 +3,11 @@
 The match is an exact equi-join of ``item`` to ``product_name``. The catalog
 is not unique: a line that equals k entries appears k times, so a repeated
 entry multiplies that stock in every report, as the statements' owners expect
-from their catalog. The join is left to the optimizer: it broadcasts the
-catalog when its measured size is small and otherwise shuffles both sides on
-the item, with adaptive execution splitting any item that holds a large
-share of the lines.
+from their catalog. The catalog is broadcast when its entry count is under
+the limit of :mod:`stockledger.operators.joins`, so the ledger is not
+shuffled and a hot item costs nothing extra; beyond it both sides are
+shuffled on the item, with adaptive execution splitting any item that holds
+a large share of the lines.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import div_round
 from stockledger.functions.text import first_token
+from stockledger.operators.joins import broadcast_if_small
 from stockledger.schema import MEASURES
 
 _FACT_TAIL = ["depot", "inventory_month", "item"] + MEASURES
 
 
 def _entries(catalog: DataFrame) -> DataFrame:
-    return catalog.select(F.col("product_name").alias("item"), "sno", "company_name")
+    return broadcast_if_small(catalog.select(F.col("product_name").alias("item"), "sno", "company_name"))
 
 
 def attach_companies(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -72,11 +74,13 @@ def first_token_candidates(unmatched: DataFrame, catalog: DataFrame) -> DataFram
         "item",
         first_token(F.col("item")).alias("token"),
     )
-    right = catalog.select(
-        F.col("sno").alias("candidate_sno"),
-        F.col("product_name").alias("candidate_product_name"),
-        "company_name",
-        first_token(F.col("product_name")).alias("token"),
+    right = broadcast_if_small(
+        catalog.select(
+            F.col("sno").alias("candidate_sno"),
+            F.col("product_name").alias("candidate_product_name"),
+            "company_name",
+            first_token(F.col("product_name")).alias("token"),
+        )
     )
     return left.join(right, "token", "inner").select(
         "line_id",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.dates import stem_date
 from stockledger.functions.text import blank_to_null, file_name
+from stockledger.operators.joins import broadcast_if_small
 from stockledger.schema import RAW_CELLS
 
 
@@ -92,11 +93,12 @@ def raw_statement_lines(current_files: DataFrame, lines: DataFrame) -> DataFrame
     """Every line of the current accepted statements as ten text cells.
 
     Stamped with depot, path and statement month; an empty cell becomes null
-    and all other text is kept unchanged. The join to the accepted deliveries
-    is an equi-join on ``file_id``; the optimizer broadcasts the delivery side
-    when its measured size allows and shuffles otherwise.
+    and all other text is kept unchanged. The accepted deliveries (one row per
+    statement file) are broadcast when their count is under the limit, so the
+    lines are not shuffled for this join; beyond it both sides are shuffled on
+    ``file_id``.
     """
-    accepted = current_files.select("file_id", "file_path", "inventory_month")
+    accepted = broadcast_if_small(current_files.select("file_id", "file_path", "inventory_month"))
     return lines.join(accepted, "file_id", "inner").select(
         "line_id",
         "file_id",
