@@ -116,6 +116,24 @@ def monthly_growth(values: DataFrame) -> DataFrame:
     return totals.select(*cols)
 
 
+def company_monthly_growth(values: DataFrame) -> DataFrame:
+    """Month-on-month growth in percent of each company's rounded monthly totals.
+
+    The previous month is the company's previous present month; growth is
+    null on its first month and when the previous total is 0.
+    """
+    totals = _rounded_totals(company_month_sums(values), [COMPANY, MONTH])
+    w = Window.partitionBy(COMPANY).orderBy(MONTH)
+    cols = [COMPANY, MONTH, month_name(F.col(MONTH)).alias("month")]
+    for v in VALUES:
+        prev = F.lag(v).over(w)
+        cols.append(F.col(v).cast("double").alias(f"total_{v}"))
+        cols.append(
+            div_round((F.col(v) - prev) * 100, prev).alias(f"MoM_growth_percent_{VALUE_SUFFIX[v]}")
+        )
+    return totals.select(*cols)
+
+
 def _trailing_mean_columns(w: Window) -> list[Column]:
     cols = []
     for v in VALUES:

@@ -10,7 +10,7 @@ higher-order array functions, entirely inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import spelling_form
@@ -57,8 +57,8 @@ def item_fuzzy_catalog_match(unmatched: DataFrame, catalog: DataFrame, max_dista
     near = pairs.withColumn("distance", F.levenshtein("item", "product_name")).where(
         F.col("distance") <= max_distance
     )
-    best = near.withColumn("best", F.min("distance").over(Window.partitionBy("item")))
-    chosen = best.where((F.col("distance") == F.col("best")) & (F.col("best") >= 1))
+    best = near.groupBy("item").agg(F.min("distance").alias("best"))
+    chosen = near.join(best, "item").where((F.col("distance") == F.col("best")) & (F.col("best") >= 1))
     return chosen.join(entries, "product_name").select(
         "item", "sno", "product_name", "company_name", F.col("distance").cast("int")
     )
@@ -76,10 +76,10 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     indel = drops.join(forms.select(F.col("form").alias("variant")), "variant").select(
         F.col("variant").alias("a"), F.col("form").alias("b")
     )
-    # Same text after deleting the same position: a substitution group, joined in a star.
-    star = drops.withColumn(
-        "hub", F.min("form").over(Window.partitionBy("variant", "pos"))
-    ).where(F.col("form") != F.col("hub"))
+    # Same text after deleting the same position: a substitution group, joined in a star
+    # to its smallest form (an aggregate, so a large group is never sorted in one task).
+    hubs = drops.groupBy("variant", "pos").agg(F.min("form").alias("hub"), F.count(F.lit(1)).alias("n"))
+    star = drops.join(hubs.where(F.col("n") > 1), ["variant", "pos"]).where(F.col("form") != F.col("hub"))
     return indel.unionByName(star.select(F.col("hub").alias("a"), F.col("form").alias("b")))
 
 
@@ -122,8 +122,5 @@ def item_name_clusters(ledger: DataFrame) -> DataFrame:
     links = _one_edit_links(forms.select("form"))
     labels = connected_labels(forms.select(F.col("form").alias("node"), "label"), links)
     clustered = items.join(labels.withColumnRenamed("node", "form"), "form")
-    return clustered.select(
-        "item",
-        F.col("label").alias("cluster"),
-        F.count(F.lit(1)).over(Window.partitionBy("label")).alias("cluster_size"),
-    )
+    sizes = clustered.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "label").select("item", F.col("label").alias("cluster"), "cluster_size")

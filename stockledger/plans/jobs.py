@@ -270,6 +270,14 @@ def top_items_by_closing_value(spark: SparkSession, tables_dir: str, k: int = 10
     return items.top_items_by_closing_value(_ledger(spark, tables_dir), k)
 
 
+def item_movement_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return items.item_movement_class(days_sales_of_inventory(spark, tables_dir))
+
+
+def company_monthly_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.company_monthly_growth(fact(spark, tables_dir))
+
+
 def abc_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     return items.abc_classification(_ledger(spark, tables_dir))
 
