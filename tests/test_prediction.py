@@ -35,3 +35,28 @@ def test_issue_forecast(spark, small):
     last = jobs.company_monthly_values(spark, small).groupBy("company_name").agg(F.max("inventory_month").alias("m"))
     joined = f.join(last, "company_name")
     assert joined.where(F.col("forecast_month") != F.add_months("m", 1)).count() == 0
+
+
+def test_issue_forecast_equals_least_squares(spark, medium):
+    from collections import defaultdict
+
+    sums = jobs.matched_ledger(spark, medium).groupBy("company_name", "inventory_month").agg(F.sum("issue_value").alias("y"))
+    series = defaultdict(list)
+    for r in sums.collect():
+        series[r.company_name].append((r.inventory_month, float(r.y)))
+    got = {r.company_name: r for r in jobs.issue_forecast(spark, medium).collect()}
+    for company, points in series.items():
+        points = sorted(points)[-12:]
+        xs = [m.year * 12 + m.month for m, _ in points]
+        ys = [y for _, y in points]
+        n = len(points)
+        last = points[-1][0]
+        nx = last.year * 12 + last.month + 1
+        if n >= 3:
+            mx, my = sum(xs) / n, sum(ys) / n
+            slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+            expected = my + slope * (nx - mx)
+        else:
+            expected = sum(ys) / n
+        assert got[company].months_used == n
+        assert abs(got[company].issue_value_forecast - max(round(expected, 2), 0.0)) <= 0.011, company

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stockledger.operators.catalog import product_catalog
 from stockledger.plans import jobs
+from stockledger.schema import REPORTS
+from stockledger.sources.report_files import read_report
 from stockledger.sources.tables import load_tables
 from stockledger.streaming import deliveries as sd
 
@@ -69,7 +71,6 @@ def test_company_values_stream_equals_batch(spark, small):
     handler = sd.CompanyValuesUpsert(catalog, f"{base}/state", f"{base}/reports")
     sd.run_until_caught_up(sd.read_delivery_stream(spark, f"{base}/landing", 1), handler, f"{base}/cp")
     assert same(sd.read_company_values(spark, f"{base}/state"), jobs.company_monthly_values(spark, small))
-    from stockledger.sources.report_files import read_report
-
-    dsi = read_report(spark, f"{base}/reports/days_sales_inventory", "days_sales_inventory")
-    assert same(dsi, jobs.days_sales_of_inventory(spark, small))
+    for folder, (op, _, _) in REPORTS.items():
+        streamed = read_report(spark, f"{base}/reports/{folder}", folder)
+        assert same(streamed, getattr(jobs, op)(spark, small)), folder
