@@ -35,9 +35,9 @@ def parse_quantity(c: Column) -> Column:
 
     Null, '-' and anything that is not a decimal number give 0.
     """
-    # Casting the exact decimal to int truncates toward zero; too large gives null, then 0.
-    whole = exact_number(c).try_cast("int")
-    return F.coalesce(F.when(~is_dash_or_null(c), whole), F.lit(0)).cast("int")
+    # The digits before the point are the value truncated toward zero; too large gives null, then 0.
+    whole = F.substring_index(trim_white(c), ".", 1).try_cast("int")
+    return F.coalesce(F.when(~is_dash_or_null(c) & is_decimal_text(c), whole), F.lit(0)).cast("int")
 
 
 def exact_number(c: Column) -> Column:
