@@ -36,7 +36,7 @@ def catalog_duplicate_products(catalog: DataFrame) -> DataFrame:
 
 def catalog_items_never_stocked(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
     """Catalog entries with a company whose product name equals no ledger item."""
-    items = ledger.select(F.col("item").alias("product_name"))
+    items = ledger.select(F.col("item").alias("product_name")).distinct()
     return (
         catalog.where(F.col("company_name").isNotNull())
         .join(items, "product_name", "left_anti")

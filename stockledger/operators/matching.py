@@ -94,44 +94,43 @@ def first_token_candidates(unmatched: DataFrame, catalog: DataFrame) -> DataFram
     )
 
 
-def unmatched_item_summary(unmatched: DataFrame, ledger: DataFrame, catalog: DataFrame) -> DataFrame:
+def _name_flags(catalog: DataFrame) -> DataFrame:
+    """One row per distinct product name: whether some entry with that name has a company."""
+    return broadcast_if_small(
+        catalog.groupBy(F.col("product_name").alias("item")).agg(
+            F.max(F.col("company_name").isNotNull()).alias("has_company")
+        )
+    )
+
+
+def unmatched_item_summary(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Items missing from the catalog ranked by the stock they hide, one row per item.
 
-    Each unmatched line counts once, whatever the number of blank-company
-    entries it met.
+    A ledger line is unmatched exactly when no entry with a company has its
+    item as product name, so the lines are flagged by a join on the item with
+    the distinct catalog names (broadcast when small) rather than by their
+    ids; each line counts once, whatever the number of blank-company entries.
     """
-    lines = unmatched.select("line_id").distinct()
-    rows = ledger.join(lines, "line_id", "left_semi")
-    names = catalog.select(F.col("product_name").alias("item")).distinct().withColumn(
-        "has_entry", F.lit(True)
-    )
-    return (
-        rows.groupBy("item")
-        .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_distinct("depot").alias("n_depots"),
-            F.min("inventory_month").alias("first_month"),
-            F.max("inventory_month").alias("last_month"),
-            F.sum("closing_value").alias("closing_value"),
-        )
-        .join(names, "item", "left")
-        .select(
-            "item",
-            "n_lines",
-            "n_depots",
-            "first_month",
-            "last_month",
-            "closing_value",
-            F.coalesce("has_entry", F.lit(False)).alias("has_entry"),
-        )
+    flagged = ledger.join(_name_flags(catalog), "item", "left")
+    rows = flagged.where(~F.coalesce(F.col("has_company"), F.lit(False)))
+    return rows.groupBy("item").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct("depot").alias("n_depots"),
+        F.min("inventory_month").alias("first_month"),
+        F.max("inventory_month").alias("last_month"),
+        F.sum("closing_value").alias("closing_value"),
+        F.max(F.col("has_company").isNotNull()).alias("has_entry"),
     )
 
 
-def match_rate_by_depot_month(ledger: DataFrame, fact: DataFrame) -> DataFrame:
-    """How much of each depot-month's stated stock the catalog match covers."""
-    matched = fact.select("line_id").distinct().withColumn("matched", F.lit(True))
-    flagged = ledger.join(matched, "line_id", "left")
-    is_matched = F.coalesce(F.col("matched"), F.lit(False))
+def match_rate_by_depot_month(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How much of each depot-month's stated stock the catalog match covers.
+
+    A line is matched when some entry with a company has its item as product
+    name, the same test as the matched fact, so no join on line ids is needed.
+    """
+    flagged = ledger.join(_name_flags(catalog), "item", "left")
+    is_matched = F.coalesce(F.col("has_company"), F.lit(False))
     return (
         flagged.groupBy("depot", "inventory_month")
         .agg(
@@ -147,4 +146,3 @@ def match_rate_by_depot_month(ledger: DataFrame, fact: DataFrame) -> DataFrame:
             div_round(F.col("matched_closing_value") * 100, F.col("closing_value")),
         )
     )
-

@@ -98,13 +98,12 @@ def matched_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmatched_item_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
-    unmatched = matching.unmatched_ledger(b.ledger, b.catalog)
-    return matching.unmatched_item_summary(unmatched, b.ledger, b.catalog)
+    return matching.unmatched_item_summary(b.ledger, b.catalog)
 
 
 def match_rate_by_depot_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
-    return matching.match_rate_by_depot_month(b.ledger, matching.matched_ledger(b.ledger, b.catalog))
+    return matching.match_rate_by_depot_month(b.ledger, b.catalog)
 
 
 def catalog_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
