@@ -79,7 +79,12 @@ def rejected_statement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_path", "file_id", "depot", "reason")
     )
-    counts = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
+    rejected = broadcast_if_small(rejected)
+    # Count the lines of the rejected deliveries only.
+    ids = rejected.select("file_id")
+    counts = (
+        lines.join(ids, "file_id", "left_semi").groupBy("file_id").agg(F.count(F.lit(1)).alias("line_count"))
+    )
     return rejected.join(counts, "file_id", "left").select(
         "file_path",
         "file_id",
