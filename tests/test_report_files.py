@@ -108,3 +108,16 @@ def test_ledger_as_of(spark, small):
     lines = spark.read.parquet(f"{small}/statement_lines.parquet").join(arrived.select("file_id"), "file_id", "left_semi")
     assert past.join(lines.select("line_id"), "line_id", "left_anti").count() == 0
     assert jobs.ledger_as_of(spark, small, "2000-01-01 00:00:00").count() == 0
+
+
+def test_refuses_to_replace_foreign_folder(spark, small):
+    import pytest
+
+    out = tempfile.mkdtemp(prefix="reports-")
+    os.makedirs(f"{out}/days_sales_inventory")
+    with open(f"{out}/days_sales_inventory/notes.txt", "w") as fh:
+        fh.write("made up for the test: a file that is not a report part")
+    with pytest.raises(ValueError):
+        jobs.stock_report_run(spark, small, out)
+    assert os.path.exists(f"{out}/days_sales_inventory/notes.txt")
+    assert sorted(os.listdir(out)) == ["days_sales_inventory"]
