@@ -104,10 +104,10 @@ def company_model_accuracy(catalog: DataFrame) -> DataFrame:
     model = train_company_model(train)
     names = test.select(F.col("product_name").alias("name")).distinct()
     predicted = predict_companies(model, names)
-    judged = first_token_baseline(train, test).join(
+    scored = first_token_baseline(train, test).join(
         predicted, F.col("product_name") == F.col("name"), "left"
     )
-    return judged.agg(
+    return scored.agg(
         F.count(F.lit(1)).alias("n_held_out"),
         F.avg((F.coalesce(F.col("predicted_company") == F.col("company_name"), F.lit(False))).cast("double")).alias(
             "model_accuracy"

@@ -1,4 +1,4 @@
-"""Column lists, declared input schemas and report contracts."""
+"""Column lists, declared input schemas and report definitions."""
 
 from pyspark.sql import types as T
 

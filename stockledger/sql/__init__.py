@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""Oracle SQL (DuckDB dialect) stating what each query returns.
 
 Each ``NAME.sql`` file is one SELECT over the input tables
 (``statement_files``, ``statement_lines``, ``product_list``) or over other
@@ -23,7 +23,7 @@ def sql_text(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all oracle SQL files."""
     return sorted(
         p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )
