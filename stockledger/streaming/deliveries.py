@@ -261,3 +261,14 @@ def run_until_caught_up(
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def start_stream(
+    stream: DataFrame, handler, checkpoint_dir: str, interval: str = "1 minute", name: str | None = None
+) -> StreamingQuery:
+    """Keep applying deliveries as they land, one micro-batch every ``interval``,
+    recording progress in ``checkpoint_dir``. Returns the running query."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    if name:
+        writer = writer.queryName(name)
+    return writer.trigger(processingTime=interval).start()
