@@ -129,34 +129,85 @@ def predicted_company_for_unmatched(unmatched: DataFrame, catalog: DataFrame) ->
     )
 
 
-def issue_forecast(values: DataFrame, history: int = 12) -> DataFrame:
-    """Next month's issue value per company from a least-squares trend over its last
-    ``history`` months; the mean when fewer than three months exist. Never below 0."""
-    sums = values.groupBy("company_name", "inventory_month").agg(F.sum("issue_value").alias("y"))
-    w = Window.partitionBy("company_name").orderBy(F.col("inventory_month").desc())
-    recent = sums.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= history)
-    x = (F.year("inventory_month") * 12 + F.month("inventory_month")).cast("double")
-    y = F.col("y").cast("double")
-    fit = recent.groupBy("company_name").agg(
+def _trend_fit(points: DataFrame, keys: list[str]) -> DataFrame:
+    """Least-squares sums per group of (x, y) points, x being a month number."""
+    x, y = F.col("x"), F.col("y")
+    return points.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("inventory_month").alias("last_month"),
         F.sum(x).alias("sx"),
         F.sum(y).alias("sy"),
         F.sum(x * y).alias("sxy"),
         F.sum(x * x).alias("sxx"),
     )
+
+
+def _trend_at(next_x) -> tuple:
+    """(forecast, method) columns from :func:`_trend_fit` sums, at month number ``next_x``:
+    the fitted line with three or more months, else the mean; never below 0."""
     n, sx, sy, sxy, sxx = (F.col(c) for c in ("n", "sx", "sy", "sxy", "sxx"))
     slope = F.try_divide(n * sxy - sx * sy, n * sxx - sx * sx)
     intercept = (sy - slope * sx) / n
-    next_x = (F.year(F.add_months("last_month", 1)) * 12 + F.month(F.add_months("last_month", 1))).cast("double")
-    trend = intercept + slope * next_x
     use_trend = (n >= 3) & slope.isNotNull()
+    forecast = F.greatest(F.when(use_trend, intercept + slope * next_x).otherwise(sy / n), F.lit(0.0))
+    return F.round(forecast, 2), F.when(use_trend, "linear_trend").otherwise("mean")
+
+
+def _month_number(month) -> F.Column:
+    return (F.year(month) * 12 + F.month(month)).cast("double")
+
+
+def _company_issues(values: DataFrame) -> DataFrame:
+    return values.groupBy("company_name", "inventory_month").agg(F.sum("issue_value").cast("double").alias("y"))
+
+
+def issue_forecast(values: DataFrame, history: int = 12) -> DataFrame:
+    """Next month's issue value per company from a least-squares trend over its last
+    ``history`` months; the mean when fewer than three months exist. Never below 0."""
+    sums = _company_issues(values)
+    w = Window.partitionBy("company_name").orderBy(F.col("inventory_month").desc())
+    recent = (
+        sums.withColumn("rn", F.row_number().over(w))
+        .where(F.col("rn") <= history)
+        .withColumn("x", _month_number(F.col("inventory_month")))
+    )
+    fit = _trend_fit(recent, ["company_name"]).join(
+        recent.groupBy("company_name").agg(F.max("inventory_month").alias("last_month")), "company_name"
+    )
+    forecast, method = _trend_at(_month_number(F.add_months("last_month", 1)))
     return fit.select(
         "company_name",
         F.add_months("last_month", 1).alias("forecast_month"),
-        F.round(F.greatest(F.when(use_trend, trend).otherwise(sy / n), F.lit(0.0)), 2).alias(
-            "issue_value_forecast"
-        ),
+        forecast.alias("issue_value_forecast"),
         F.col("n").cast("int").alias("months_used"),
-        F.when(use_trend, "linear_trend").otherwise("mean").alias("method"),
+        method.alias("method"),
+    )
+
+
+def issue_forecast_backtest(values: DataFrame, history: int = 12) -> DataFrame:
+    """How well the issue forecast would have done: for every company month with at
+    least one earlier month, the forecast from the up to ``history`` calendar months
+    before it, beside the actual issue value; summarised per company as the mean
+    absolute error and the mean absolute percentage error (months with actual 0 left
+    out of the percentage).
+
+    Each month meets at most ``history`` earlier months of its own company, so the
+    self-join grows with months, not with lines.
+    """
+    sums = _company_issues(values)
+    target = sums.select("company_name", F.col("inventory_month").alias("target_month"), F.col("y").alias("actual"))
+    earlier = sums.select("company_name", "inventory_month", "y")
+    span = (F.col("inventory_month") < F.col("target_month")) & (
+        F.col("inventory_month") >= F.add_months("target_month", -history)
+    )
+    points = target.join(earlier, "company_name").where(span).withColumn(
+        "x", _month_number(F.col("inventory_month"))
+    )
+    fit = _trend_fit(points, ["company_name", "target_month", "actual"])
+    forecast, _ = _trend_at(_month_number(F.col("target_month")))
+    scored = fit.select("company_name", "target_month", "actual", forecast.alias("forecast"))
+    error = F.abs(F.col("forecast") - F.col("actual"))
+    return scored.groupBy("company_name").agg(
+        F.count(F.lit(1)).alias("months_tested"),
+        F.avg(error).alias("mean_absolute_error"),
+        (F.avg(F.when(F.col("actual") != 0, error / F.abs("actual"))) * 100).alias("mean_absolute_percent_error"),
     )

@@ -394,6 +394,10 @@ def issue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prediction.issue_forecast(fact(spark, tables_dir))
 
 
+def issue_forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prediction.issue_forecast_backtest(fact(spark, tables_dir))
+
+
 def item_fuzzy_catalog_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
     unmatched = matching.unmatched_ledger(b.ledger, b.catalog)

@@ -60,3 +60,32 @@ def test_issue_forecast_equals_least_squares(spark, medium):
             expected = sum(ys) / n
         assert got[company].months_used == n
         assert abs(got[company].issue_value_forecast - max(round(expected, 2), 0.0)) <= 0.011, company
+
+
+def test_backtest_equals_brute_force(spark, small):
+    from collections import defaultdict
+
+    sums = jobs.matched_ledger(spark, small).groupBy("company_name", "inventory_month").agg(F.sum("issue_value").alias("y"))
+    series = defaultdict(dict)
+    for r in sums.collect():
+        series[r.company_name][r.inventory_month.year * 12 + r.inventory_month.month] = float(r.y)
+    got = {r.company_name: r for r in jobs.issue_forecast_backtest(spark, small).collect()}
+    for company, months in series.items():
+        errors, pct = [], []
+        for target, actual in months.items():
+            pts = [(x, y) for x, y in months.items() if target - 12 <= x < target]
+            if not pts:
+                continue
+            n = len(pts)
+            mx, my = sum(x for x, _ in pts) / n, sum(y for _, y in pts) / n
+            den = sum((x - mx) ** 2 for x, _ in pts)
+            f = my + (sum((x - mx) * (y - my) for x, y in pts) / den) * (target - mx) if n >= 3 and den else my
+            f = max(round(f, 2), 0.0)
+            errors.append(abs(f - actual))
+            if actual != 0:
+                pct.append(abs(f - actual) / abs(actual))
+        if not errors:
+            assert company not in got
+            continue
+        assert got[company].months_tested == len(errors)
+        assert abs(got[company].mean_absolute_error - sum(errors) / len(errors)) <= 0.02
