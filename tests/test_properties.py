@@ -56,3 +56,23 @@ def test_doubled_catalog_entry_doubles_values_and_halves_dsi(spark, small):
     x, y = before.where(key).first(), after.where(key).first()
     assert y.zero_inventory_count == 2 * x.zero_inventory_count
     assert abs(y.days_sales_of_inventory - x.days_sales_of_inventory / 2) <= 0.01
+
+
+def test_results_do_not_depend_on_join_strategy(spark, odd):
+    from tests.test_plans import plan
+
+    names = ["company_monthly_values", "days_sales_of_inventory", "first_token_candidates", "match_rate_by_depot_month",
+             "rejected_statement_files", "duplicate_item_lines"]
+    broadcast = {n: getattr(jobs, n)(spark, odd).collect() for n in names}
+    spark.conf.set("stockledger.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(jobs.company_monthly_values(spark, odd))
+        assert "SortMergeJoin" in text and "BroadcastHashJoin" not in text
+        for n in names:
+            assert sorted(map(tuple, getattr(jobs, n)(spark, odd).collect()), key=repr) == sorted(
+                map(tuple, broadcast[n]), key=repr
+            ), n
+    finally:
+        spark.conf.unset("stockledger.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
