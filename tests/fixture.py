@@ -96,6 +96,10 @@ def write_fixture_csv(folder: str) -> tuple[str, str]:
         fh.write("ALPHA DROPS 5ML,1,1,1,1,1,1,1,1,1\n")
     with open(f"{depot}/notes.txt", "w") as fh:
         fh.write("not a statement\n")
+    section = f"{folder}/statements/CW01/S07"
+    os.makedirs(section)
+    with open(f"{section}/2023-01-01.csv", "w") as fh:
+        fh.write("ZETA PAD 1S,1,1,0,0,0,0,1,1,0\n")
     catalog = f"{folder}/catalog.csv"
     with open(catalog, "w") as fh:
         fh.write("SNo.,ITEM CODE,ITEM DESCRIPTION,Company\n")
