@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_ledger_stream_equals_batch_for_any_batch_size(spark, small):
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_ledger_stream_equals_batch_for_any_batch_size(spark, request, tables):
+    small = request.getfixturevalue(tables)
     expected = jobs.statement_ledger(spark, small)
     base = tempfile.mkdtemp(prefix="stream-")
     land(spark, small, f"{base}/landing", 5)
