@@ -33,15 +33,16 @@ def company_values_scaled(values: DataFrame) -> DataFrame:
     return values.select("company_name", "inventory_month", *VALUES, *scaled)
 
 
-def company_list(series: DataFrame) -> DataFrame:
-    """Companies for the chart selector, ordered by first month then name; position 1 is
-    the default selection.
+def company_list(series: DataFrame, order: str = "first_month") -> DataFrame:
+    """Companies for the chart selector, ordered by first month then name (or by name
+    alone with ``order="name"``); position 1 is the default selection.
 
     The numbering runs over one row per company, which is bounded by the
     number of companies, not by the data.
     """
     firsts = series.groupBy("company_name").agg(F.min("inventory_month").alias("first_month"))
-    w = Window.orderBy("first_month", "company_name")
+    keys = ["company_name"] if order == "name" else ["first_month", "company_name"]
+    w = Window.orderBy(*keys)
     return firsts.withColumn("position", F.row_number().over(w).cast("long"))
 
 

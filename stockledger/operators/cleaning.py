@@ -44,29 +44,35 @@ def drop_reason() -> Column:
     )
 
 
-def parsed_measures() -> list[Column]:
+def parsed_measures(money: str = "decimal(18,2)") -> list[Column]:
+    """The nine measures typed: quantities as int, values as exact cents in ``money``
+    (``decimal(18,2)``, or ``double`` for callers that want floating point)."""
     return [
-        (parse_quantity(F.col(c)) if c in QUANTITIES else parse_value(F.col(c))).alias(c)
+        (parse_quantity(F.col(c)) if c in QUANTITIES else parse_value(F.col(c)).cast(money)).alias(c)
         for c in MEASURES
     ]
 
 
-def clean_statement_lines(raw: DataFrame) -> DataFrame:
+def clean_statement_lines(raw: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
     """Kept lines with their typed measures, also carrying ``file_id`` and ``file_path``."""
     return raw.where(drop_reason().isNull()).select(
         "line_id",
         "depot",
         "inventory_month",
         normalize_item(F.col("item")).alias("item"),
-        *parsed_measures(),
+        *parsed_measures(money),
         "file_id",
         "file_path",
     )
 
 
-def statement_ledger(raw: DataFrame) -> DataFrame:
-    """The typed stock ledger: one row per kept item line, keyed by ``line_id``."""
-    return clean_statement_lines(raw).select(*LEDGER_COLUMNS)
+def statement_ledger(raw: DataFrame, money: str = "decimal(18,2)") -> DataFrame:
+    """The typed stock ledger: one row per kept item line, keyed by ``line_id``.
+
+    Values are exact decimals by default, so sums and zero tests do not
+    depend on partitioning; ``money="double"`` gives floating-point values.
+    """
+    return clean_statement_lines(raw, money).select(*LEDGER_COLUMNS)
 
 
 def dropped_statement_lines(raw: DataFrame) -> DataFrame:

@@ -113,3 +113,29 @@ def raw_statement_lines(current_files: DataFrame, lines: DataFrame) -> DataFrame
         "inventory_month",
         *[blank_to_null(F.col(c)).alias(c) for c in RAW_CELLS],
     )
+
+
+def stack_statements(frames: dict[str, DataFrame]) -> DataFrame:
+    """Raw statement lines from one DataFrame of ten text cells per month.
+
+    ``frames`` maps a file name or stem such as ``2023-04-01.csv`` to that
+    month's lines; each is stamped with its name and month and the frames are
+    stacked with their duplicates kept. Names that are not statement months
+    are left out, as rejected files are. The result can be cleaned with
+    :func:`stockledger.operators.cleaning.statement_ledger`.
+    """
+    stacked = None
+    for name, df in frames.items():
+        path = name if name.endswith(".csv") else f"{name}.csv"
+        stamped = df.select(
+            F.lit(path).alias("file_path"),
+            F.xxhash64(F.lit(path)).alias("file_id"),
+            F.lit(None).cast("string").alias("depot"),
+            F.lit(None).cast("int").alias("line_no"),
+            statement_month(F.lit(path)).alias("inventory_month"),
+            *[blank_to_null(F.col(c)).alias(c) for c in RAW_CELLS],
+        ).where(rejection_reason(F.lit(path)).isNull())
+        stacked = stamped if stacked is None else stacked.unionByName(stamped)
+    if stacked is None:
+        raise ValueError("no statement frames given")
+    return stacked.withColumn("line_id", F.monotonically_increasing_id())

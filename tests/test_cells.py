@@ -74,3 +74,17 @@ def test_drop_reasons(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_CELLS))
     got = [r.reason for r in df.select(drop_reason().alias("reason")).collect()]
     assert got == ["sparse", "sparse", "marker", "marker", "marker", "marker", None, None, None]
+
+
+def test_stacked_monthly_frames(spark):
+    from stockledger.operators.cleaning import statement_ledger
+    from stockledger.sources.deliveries import stack_statements
+
+    schema = ", ".join(f"{c} string" for c in RAW_CELLS)
+    # Made-up statement lines for two months, plus a frame under a name that is no month.
+    jan = spark.createDataFrame([("A 1S", "1", "10", "0", "0", "1", "12", "0", "0", "0"), (" TOTAL ", "1", *[None] * 8)], schema)
+    feb = spark.createDataFrame([("A 1S", "0", "0", "2", "20", "1", "12", "1", "10", "-")], schema)
+    junk = spark.createDataFrame([("B 1S", "9", *[None] * 8)], schema)
+    ledger = statement_ledger(stack_statements({"2023-01-01": jan, "2023-02-01.csv": feb, "Apr 2023": junk}))
+    rows = sorted((str(r.inventory_month), r.item, r.closing_quantity) for r in ledger.collect())
+    assert rows == [("2023-01-01", "A 1S", 0), ("2023-02-01", "A 1S", 1)]
