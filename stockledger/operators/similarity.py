@@ -103,8 +103,12 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100)
         )
         updated = (
             labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("node", "label", "old")
+            .select(
+                "node",
+                F.least("label", F.coalesce("offer", "label")).alias("new"),
+                F.col("label").alias("old"),
+            )
+            .withColumnRenamed("new", "label")
             .checkpoint(eager=True)
         )
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()

@@ -19,6 +19,7 @@ the last batch, and replaying it leaves the same tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,10 +62,11 @@ def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """False before the first batch has written the table."""
     try:
         spark.read.parquet(path).limit(0).collect()
         return True
-    except Exception:  # a table that has not been written yet
+    except AnalysisException:
         return False
 
 
@@ -84,15 +86,11 @@ def _in_force(spark: SparkSession, table_path: str, paths: list[str]) -> DataFra
 
 def winning_deliveries(batch: DataFrame, table_path: str) -> DataFrame:
     """The latest delivery of each path in the batch, kept when it is at least as recent
-    as the delivery the table holds for that path. Checkpointed, so that writing the
-    table does not re-read it."""
+    as the delivery the table holds for that path. Checkpointed, because the batch
+    then overwrites the very partitions this comparison reads."""
     spark = batch.sparkSession
     work_dir(spark)
-    newest = (
-        latest_deliveries(batch.select(*FILE_COLUMNS).distinct())
-        .drop("first_arrived_at")
-        .checkpoint(eager=True)
-    )
+    newest = latest_deliveries(batch.select(*FILE_COLUMNS).distinct()).drop("first_arrived_at")
     # The paths of one micro-batch: a list bounded by the batch size, used to prune partitions.
     paths = [r.file_path for r in newest.select("file_path").collect()]
     held = _in_force(spark, table_path, paths)
