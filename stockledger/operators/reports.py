@@ -189,14 +189,16 @@ def item_stock_sums(fact: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _average_inventory() -> Column:
+def mean_stock_from_sums() -> Column:
+    """Mean of (opening + closing) / 2 over a group, from :func:`item_stock_sums` columns."""
     return F.try_divide(
         F.col("stock_sum").cast("decimal(24,4)"), (F.col("n_rows") * 2).cast("decimal(24,4)")
     ).cast("double")
 
 
-def _dsi(days: int) -> Column:
-    # average_inventory / total_issues * days = stock_sum * days / (2 * n_rows * total_issues)
+def dsi_from_sums(days: int) -> Column:
+    """Rounded days sales of inventory from :func:`item_stock_sums` columns:
+    average_inventory / total_issues * days = stock_sum * days / (2 * n_rows * total_issues)."""
     return div_round(F.col("stock_sum") * days, F.col("n_rows") * 2 * F.col("total_issues"))
 
 
@@ -207,7 +209,7 @@ def item_stock_profile(fact: DataFrame) -> DataFrame:
     return sums.select(
         COMPANY,
         "item",
-        _average_inventory().alias("average_inventory"),
+        mean_stock_from_sums().alias("average_inventory"),
         "total_issues",
         "zero_inventory_count",
     )
@@ -237,6 +239,6 @@ def _dsi_rows(sums: DataFrame, days: int) -> DataFrame:
     return sums.select(
         "item",
         COMPANY,
-        _dsi(days).alias("days_sales_of_inventory"),
+        dsi_from_sums(days).alias("days_sales_of_inventory"),
         "zero_inventory_count",
     )
