@@ -225,7 +225,7 @@ def days_sales_of_inventory(fact: DataFrame, days: int = DSI_DAYS) -> DataFrame:
     return _dsi_rows(item_stock_sums(fact, [COMPANY, "item"]), days)
 
 
-def dsi_from_stock_sums(parts: DataFrame, days: int = DSI_DAYS) -> DataFrame:
+def dsi_from_partial_sums(parts: DataFrame, days: int = DSI_DAYS) -> DataFrame:
     """Days sales of inventory from partial :func:`item_stock_sums` (for example one per
     statement file), summed per company and item first."""
     sums = parts.groupBy(COMPANY, "item").agg(

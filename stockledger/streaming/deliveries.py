@@ -231,7 +231,7 @@ class CompanyValuesUpsert:
             spark.read.parquet(self.contrib_path).where(F.col("company_name").isNotNull())
         )
         stock = spark.read.parquet(self.items_path).where(F.col("company_name").isNotNull())
-        write_all_reports(sums, reports.dsi_from_stock_sums(stock), self.reports_dir)
+        write_all_reports(sums, reports.dsi_from_partial_sums(stock), self.reports_dir)
 
 
 def read_company_values(spark: SparkSession, base_path: str) -> DataFrame:
