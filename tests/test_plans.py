@@ -41,3 +41,14 @@ def test_columns_pruned_for_delivery_audits(spark, small):
     text = plan(jobs.late_statements(spark, small))
     assert "statement_lines" not in text
     assert "ReadSchema: struct<file_id:bigint,depot:string,file_path:string,arrived_at:timestamp" in text
+
+
+def test_unpartitioned_window_only_above_the_monthly_aggregate(spark, small):
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        jobs.monthly_growth(spark, small).explain("simple")
+    lines = buf.getvalue().splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    single = next(i for i, line in enumerate(lines) if "SinglePartition" in line)
+    final_agg = next(i for i, line in enumerate(lines) if "HashAggregate" in line and i > single)
+    assert window < single < final_agg

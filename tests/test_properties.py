@@ -76,3 +76,15 @@ def test_results_do_not_depend_on_join_strategy(spark, odd):
     finally:
         spark.conf.unset("stockledger.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd):
+    names = ["statement_ledger", "company_rolling_turnover", "days_sales_of_inventory", "unparseable_measure_cells", "abc_classification"]
+    strict = {n: getattr(jobs, n)(spark, odd).collect() for n in names}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for n in names:
+            lenient = getattr(jobs, n)(spark, odd).collect()
+            assert sorted(map(tuple, lenient), key=repr) == sorted(map(tuple, strict[n]), key=repr), n
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
