@@ -19,9 +19,10 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset on a
-    local master, sets a fresh temporary folder as the checkpoint folder and
-    returns it; on a cluster an unset folder is an error.
+    Reads ``spark.checkpoint.dir`` from the session (or the checkpoint folder
+    already set on the SparkContext). When neither is set on a local master,
+    sets a fresh temporary folder as the checkpoint folder and returns it; on
+    a cluster an unset folder is an error.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if configured:
@@ -35,10 +36,9 @@ def work_dir(spark: SparkSession) -> str:
             "Set spark.checkpoint.dir to a folder that all executors share; "
             "stockledger writes its intermediate tables there."
         )
-    folder = tempfile.mkdtemp(prefix="stockledger-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    # spark.checkpoint.dir cannot change at run time; the SparkContext's folder can.
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="stockledger-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:
