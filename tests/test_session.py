@@ -34,7 +34,7 @@ class _Session:
 
 
 def test_configured_folder_wins():
-    assert work_dir(_Session("s3a://bucket/checkpoints/", "yarn")) == "s3a://bucket/checkpoints"
+    assert work_dir(_Session("hdfs:///shared/checkpoints/", "yarn")) == "hdfs:///shared/checkpoints"
 
 
 def test_context_folder_is_used():
