@@ -121,3 +121,28 @@ def test_refuses_to_replace_foreign_folder(spark, small):
         jobs.stock_report_run(spark, small, out)
     assert os.path.exists(f"{out}/days_sales_inventory/notes.txt")
     assert sorted(os.listdir(out)) == ["days_sales_inventory"]
+
+
+def test_multi_part_reports_read_back_in_order(spark, small):
+    from stockledger.sources.tables import load_tables
+
+    import csv
+
+    # Keep the sort's range partitions apart so the small test report still has several parts.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = tempfile.mkdtemp(prefix="reports-")
+        report_run.run_reports_on(spark, load_tables(spark, small), out, single_file=False)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = "days_sales_inventory"
+    parts = _files(f"{out}/{folder}")
+    assert len(parts) > 1
+    rows = []
+    for part in parts:
+        with open(part, newline="") as fh:
+            rows += list(csv.reader(fh))[1:]
+    back = read_report(spark, f"{out}/{folder}", folder)
+    assert back.count() == len(rows) == jobs.days_sales_of_inventory(spark, small).count()
+    keys = [(r[1], -float(r[2])) for r in rows]
+    assert keys == sorted(keys)
