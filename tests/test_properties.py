@@ -88,3 +88,16 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd):
             assert sorted(map(tuple, lenient), key=repr) == sorted(map(tuple, strict[n]), key=repr), n
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_arrival_measures_do_not_depend_on_session_time_zone(spark, small):
+    names = ["late_statements", "statement_arrival_lag", "current_statement_files", "missing_statement_months"]
+    utc = {n: getattr(jobs, n)(spark, small).collect() for n in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for n in names:
+            assert sorted(map(tuple, getattr(jobs, n)(spark, small).collect()), key=repr) == sorted(
+                map(tuple, utc[n]), key=repr
+            ), n
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
