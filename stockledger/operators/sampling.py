@@ -16,6 +16,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockledger.operators.joins import broadcast_if_small
+
 STRATA = ["depot", "inventory_month"]
 
 
@@ -37,7 +39,8 @@ def audit_sample_lines(
         F.ceil(f * F.col("_n")).cast("long").alias("_k"),
         F.greatest(F.lit(1), F.ceil(F.col("_n") / bucket_rows)).cast("long").alias("_nb"),
     )
-    bucketed = keyed.join(strata, STRATA).withColumn(
+    # One row per stratum: broadcast when small, so the lines are not shuffled by stratum.
+    bucketed = keyed.join(broadcast_if_small(strata), STRATA).withColumn(
         "_b", F.least(F.floor(F.col("_u") * F.col("_nb")), F.col("_nb") - 1).cast("long")
     )
     hist = bucketed.groupBy(*STRATA, "_b", "_k").agg(F.count(F.lit(1)).alias("_c"))
@@ -47,7 +50,7 @@ def audit_sample_lines(
         .where((F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum")))
         .select(*STRATA, F.col("_b").alias("_cut"), (F.col("_k") - F.col("_cum") + F.col("_c")).alias("_need"))
     )
-    located = bucketed.join(cut, STRATA)
+    located = bucketed.join(broadcast_if_small(cut), STRATA)
     below = located.where(F.col("_b") < F.col("_cut"))
     edge = located.where(F.col("_b") == F.col("_cut"))
     rank = F.row_number().over(Window.partitionBy(*STRATA).orderBy("_u", "line_id"))
