@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.operators.joins import broadcast_if_small
+from stockledger.session import work_dir
 
 STRATA = ["depot", "inventory_month"]
 
@@ -32,7 +33,9 @@ def audit_sample_lines(
 ) -> DataFrame:
     """Exactly ceil(fraction * n) lines from each depot-month stratum of n lines."""
     columns = ledger.columns
-    keyed = ledger.withColumn("_u", uniform_key("line_id", seed))
+    work_dir(ledger.sparkSession)
+    # Read three times below (stratum sizes, histogram, selection): materialise once.
+    keyed = ledger.withColumn("_u", uniform_key("line_id", seed)).checkpoint(eager=True)
     f = F.lit(Decimal(repr(fraction))).cast("decimal(20,18)")
     strata = keyed.groupBy(*STRATA).agg(F.count(F.lit(1)).alias("_n")).select(
         *STRATA,
