@@ -94,16 +94,22 @@ def rejected_statement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_statement_lines(current_files: DataFrame, lines: DataFrame) -> DataFrame:
+def raw_statement_lines(
+    current_files: DataFrame, lines: DataFrame, broadcast_files: bool | None = None
+) -> DataFrame:
     """Every line of the current accepted statements as ten text cells.
 
     Stamped with depot, path and statement month; an empty cell becomes null
     and all other text is kept unchanged. The accepted deliveries (one row per
     statement file) are broadcast when their count is under the limit, so the
     lines are not shuffled for this join; beyond it both sides are shuffled on
-    ``file_id``.
+    ``file_id``. A caller that already knows the count passes ``broadcast_files``.
     """
-    accepted = broadcast_if_small(current_files.select("file_id", "file_path", "inventory_month"))
+    accepted = current_files.select("file_id", "file_path", "inventory_month")
+    if broadcast_files is None:
+        accepted = broadcast_if_small(accepted)
+    elif broadcast_files:
+        accepted = F.broadcast(accepted)
     return lines.join(accepted, "file_id", "inner").select(
         "line_id",
         "file_id",

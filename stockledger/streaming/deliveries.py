@@ -19,6 +19,8 @@ the last batch, and replaying it leaves the same tables.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stockledger.operators import reports
 from stockledger.operators.cleaning import clean_statement_lines
+from stockledger.operators.joins import broadcast_limit
 from stockledger.operators.matching import attach_companies
 from stockledger.plans.report_writing import write_all_reports
 from stockledger.schema import LEDGER_COLUMNS, RAW_CELLS, STATEMENT_FILES_SCHEMA, VALUES
@@ -62,9 +65,9 @@ def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
-    """False before the first batch has written the table."""
+    """False before the first batch has written the table (checked by listing, no job)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path)
         return True
     except AnalysisException:
         return False
@@ -84,36 +87,49 @@ def _in_force(spark: SparkSession, table_path: str, paths: list[str]) -> DataFra
     )
 
 
-def winning_deliveries(batch: DataFrame, table_path: str) -> DataFrame:
+class Winners(NamedTuple):
+    """The deliveries a batch applies, and which of their paths are statements."""
+
+    frame: DataFrame
+    accepted_paths: int
+    rejected_paths: int
+
+
+def winning_deliveries(batch: DataFrame, table_path: str) -> Winners:
     """The latest delivery of each path in the batch, kept when it is at least as recent
     as the delivery the table holds for that path. Checkpointed, because the batch
     then overwrites the very partitions this comparison reads."""
     spark = batch.sparkSession
     work_dir(spark)
     newest = latest_deliveries(batch.select(*FILE_COLUMNS).distinct()).drop("first_arrived_at")
-    # The paths of one micro-batch: a list bounded by the batch size, used to prune partitions.
-    paths = [r.file_path for r in newest.select("file_path").collect()]
+    newest = newest.withColumn("reason", rejection_reason(F.col("file_path")))
+    # The paths of one micro-batch and their rejection reasons: a list bounded by the
+    # batch size, used to prune partitions and to skip writes with nothing to write.
+    listed = newest.select("file_path", "reason").collect()
+    paths = [r.file_path for r in listed]
     held = _in_force(spark, table_path, paths)
     if held is not None:
         newer = F.struct("arrived_at", "file_id") >= F.struct("held_at", "held_id")
         newest = newest.join(held, "file_path", "left").where(F.col("held_at").isNull() | newer)
         newest = newest.drop("held_at", "held_id")
-    return newest.withColumn("reason", rejection_reason(F.col("file_path"))).checkpoint(eager=True)
+    accepted = sum(r.reason is None for r in listed)
+    return Winners(newest.checkpoint(eager=True), accepted, len(listed) - accepted)
 
 
-def _cleaned(batch: DataFrame, winners: DataFrame) -> DataFrame:
-    accepted = winners.where(F.col("reason").isNull()).select(
+def _cleaned(batch: DataFrame, winners: Winners) -> DataFrame:
+    accepted = winners.frame.where(F.col("reason").isNull()).select(
         "file_id", "file_path", statement_month(F.col("file_path")).alias("inventory_month")
     )
     lines = batch.where(F.col("line_id").isNotNull()).select(
         "line_id", "depot", "file_id", "line_no", *RAW_CELLS
     ).dropDuplicates(["line_id"])
-    return clean_statement_lines(raw_statement_lines(accepted, lines))
+    small = winners.accepted_paths <= broadcast_limit(batch)
+    return clean_statement_lines(raw_statement_lines(accepted, lines, broadcast_files=small))
 
 
-def _markers(winners: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
+def _markers(winners: Winners, columns: list[str], types: dict[str, str]) -> DataFrame:
     """One marker row per accepted winning delivery, with null in every other column."""
-    accepted = winners.where(F.col("reason").isNull())
+    accepted = winners.frame.where(F.col("reason").isNull())
     return accepted.select(
         *[
             F.col(c) if c in ("file_path", "file_id", "arrived_at") else F.lit(None).cast(types[c]).alias(c)
@@ -131,9 +147,11 @@ def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
     )
 
 
-def quarantine(winners: DataFrame, batch: DataFrame, path: str, batch_id: int) -> None:
+def quarantine(winners: Winners, batch: DataFrame, path: str, batch_id: int) -> None:
     """Record rejected deliveries of this batch (idempotent per batch id)."""
-    rejected = winners.where(F.col("reason").isNotNull())
+    if winners.rejected_paths == 0:
+        return
+    rejected = winners.frame.where(F.col("reason").isNotNull())
     counts = batch.where(F.col("line_id").isNotNull()).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("line_count")
     )
@@ -159,8 +177,10 @@ class LedgerUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         winners = winning_deliveries(batch, self.table_path)
         quarantine(winners, batch, self.quarantine_path, batch_id)
+        if winners.accepted_paths == 0:
+            return
         rows = _cleaned(batch, winners).join(
-            winners.select("file_id", "arrived_at"), "file_id"
+            winners.frame.select("file_id", "arrived_at"), "file_id"
         ).select("file_path", "file_id", "arrived_at", *LEDGER_COLUMNS)
         types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
         _overwrite_partitions(rows.unionByName(_markers(winners, rows.columns, types)), self.table_path, "file_path")
@@ -193,8 +213,10 @@ class CompanyValuesUpsert:
         spark = batch.sparkSession
         winners = winning_deliveries(batch, self.contrib_path)
         quarantine(winners, batch, self.quarantine_path, batch_id)
+        if winners.accepted_paths == 0:
+            return
         keys = ["file_path", "file_id", "arrived_at"]
-        lines = _cleaned(batch, winners).join(winners.select("file_id", "arrived_at"), "file_id")
+        lines = _cleaned(batch, winners).join(winners.frame.select("file_id", "arrived_at"), "file_id")
         with_path = attach_companies(lines, self.catalog)
         contrib = with_path.groupBy(*keys, "company_name", "inventory_month").agg(
             F.sum("opening_value").alias("opening_value"),
@@ -212,8 +234,8 @@ class CompanyValuesUpsert:
         if self.reports_dir:
             self._rewrite_reports(spark)
 
-    def _rewrite_months(self, spark: SparkSession, winners: DataFrame) -> None:
-        months = winners.where(F.col("reason").isNull()).select(
+    def _rewrite_months(self, spark: SparkSession, winners: Winners) -> None:
+        months = winners.frame.where(F.col("reason").isNull()).select(
             statement_month(F.col("file_path")).alias("inventory_month")
         ).distinct()
         contrib = spark.read.parquet(self.contrib_path).where(F.col("company_name").isNotNull())
