@@ -3,8 +3,10 @@
 A delivery arrives as rows that carry its file record (``file_id``,
 ``depot``, ``file_path``, ``arrived_at``, ``size_bytes``, ``checksum``) and
 one of its lines each (``line_id``, ``line_no`` and the ten cells); an empty
-file arrives as one row whose ``line_id`` is null. The stream is read with
-Structured Streaming and each micro-batch is applied in ``foreachBatch``.
+file arrives as one row whose ``line_id`` is null. All rows of a delivery
+must land in the same file, so that a micro-batch always holds whole
+deliveries. The stream is read with Structured Streaming and each
+micro-batch is applied in ``foreachBatch``.
 
 Tables kept by the stream are partitioned by ``file_path``: a path's rows
 live in their own partition, and a new delivery of the path replaces that
