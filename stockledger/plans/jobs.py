@@ -10,6 +10,8 @@ unmatched audit) write one, below the shared folder of
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ from stockledger.sources.report_files import read_report
 from stockledger.sources import deliveries
 from stockledger.sources.tables import load_tables
 
+LOG = logging.getLogger("stockledger")
+
 
 # Statements and cleaning.
 def current_statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,7 +385,16 @@ def ledger_as_of(spark: SparkSession, tables_dir: str, as_of: str | None = None)
 
 # Learning, forecasting and name similarity.
 def predicted_company_for_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted company per unmatched item; logs the model's held-out accuracy beside
+    the first-word baseline first, so a run shows how far to trust the predictions."""
     b = build(spark, tables_dir)
+    score = prediction.company_model_accuracy(b.catalog).first()
+    LOG.info(
+        "company model held-out accuracy %.4f, first-word baseline %.4f, on %d entries",
+        score.model_accuracy or 0.0,
+        score.baseline_accuracy or 0.0,
+        score.n_held_out,
+    )
     unmatched = matching.unmatched_ledger(b.ledger, b.catalog)
     return prediction.predicted_company_for_unmatched(unmatched, b.catalog)
 

@@ -14,8 +14,12 @@ def test_held_out_accuracy(spark, medium, odd):
         assert r.model_accuracy >= r.baseline_accuracy - 0.05
 
 
-def test_one_prediction_per_unmatched_item(spark, medium):
-    got = jobs.predicted_company_for_unmatched(spark, medium)
+def test_one_prediction_per_unmatched_item(spark, medium, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="stockledger"):
+        got = jobs.predicted_company_for_unmatched(spark, medium)
+    assert "held-out accuracy" in caplog.text
     items = jobs.unmatched_ledger(spark, medium).select("item").distinct()
     assert got.count() == items.count() == got.select("item").distinct().count()
     assert got.join(items, "item", "left_anti").count() == 0
