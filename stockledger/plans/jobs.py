@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the input tables
 (``statement_files``, ``statement_lines``, ``product_list``), builds the lazy
-plan from the operators, and returns the result as a DataFrame. Only the
+plan from the operators, and returns the result as a DataFrame; the
+operator of the same name describes the result. Only the
 jobs whose purpose is to keep a table (the ledger, the matched fact, the
 unmatched audit) write one, below the shared folder of
 :func:`stockledger.session.work_dir`.
