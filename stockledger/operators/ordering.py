@@ -20,13 +20,19 @@ RANGE = "_range"
 
 
 def running_total(
-    df: DataFrame, value: Column, order: list[Column], name: str, ranges: int | None = None
+    df: DataFrame,
+    value: Column,
+    order: list[Column],
+    name: str,
+    ranges: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add column ``name``: the sum of ``value`` over this row and all rows before it in ``order``.
 
     ``order`` must be a total order (unique per row) for the running total
     of tied rows to be defined. ``ranges`` is the number of slices; by
-    default the session's shuffle partition count.
+    default the session's shuffle partition count. With ``total``, a column
+    of that name carries the sum over all rows, taken from the slice sums.
     """
     spark = df.sparkSession
     work_dir(spark)
@@ -41,11 +47,14 @@ def running_total(
     totals = sliced.groupBy(RANGE).agg(F.sum("_value").alias("_slice_total"))
     before = Window.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        RANGE, F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset")
+        RANGE,
+        F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_slice_total").over(Window.partitionBy()).alias("_grand_total"),
     )
     within = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(F.broadcast(offsets), RANGE)
-        .withColumn(name, F.col("_offset") + F.sum("_value").over(within))
-        .drop(RANGE, "_value", "_offset")
+    out = sliced.join(F.broadcast(offsets), RANGE).withColumn(
+        name, F.col("_offset") + F.sum("_value").over(within)
     )
+    if total:
+        out = out.withColumnRenamed("_grand_total", total)
+    return out.drop(RANGE, "_value", "_offset", "_grand_total")
