@@ -180,10 +180,11 @@ def company_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_series(spark: SparkSession, tables_dir: str, company: str | None = None) -> DataFrame:
     """One company's rolling turnover series; without a name, the selector's default company."""
-    rolling = company_rolling_turnover(spark, tables_dir)
+    matched = fact(spark, tables_dir)
+    rolling = reports.company_rolling_turnover(matched)
     if company is not None:
         return charts.company_series(rolling, company)
-    default = charts.company_list(reports.company_moving_average(fact(spark, tables_dir)))
+    default = charts.company_list(reports.company_moving_average(matched))
     first = default.where(F.col("position") == 1).select("company_name")
     return rolling.join(first, "company_name", "left_semi")
 

@@ -108,3 +108,12 @@ def test_candidates_and_summaries(spark, hand):
     assert companies == ["ACME", "BOREAL", "CORVID", "DUNE"]
     missing = [(r.depot, r.inventory_month) for r in jobs.missing_statement_months(spark, hand).collect()]
     assert missing == [("D00001", d("2023-03-01"))]
+
+
+def test_company_series(spark, hand):
+    corvid = jobs.company_series(spark, hand, "CORVID").collect()
+    assert [r.inventory_month for r in sorted(corvid, key=lambda r: r.inventory_month)] == [
+        d("2023-01-01"), d("2023-04-01"), d("2023-05-01"),
+    ]
+    assert jobs.company_series(spark, hand, "corvid").count() == 0
+    assert {r.company_name for r in jobs.company_series(spark, hand).collect()} == {"ACME"}
