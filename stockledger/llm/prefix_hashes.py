@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 #: Characters in a span; smallest span hashes kept in a fingerprint.
 SPAN, KEPT = 12, 64
@@ -110,14 +111,14 @@ def likeness_of(a: str, b: str) -> float:
     return 2 * common / (1 + common)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Column function: the fingerprint of a whole text; a null text counts as empty."""
     for texts in batches:
         yield pa.array([fingerprint_text(t.as_py() or "") for t in texts], pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
     """Column function: the likeness of two fingerprints, null where either is null."""
     return pa.array([None if x is None or y is None else likeness_of(x, y)
