@@ -31,8 +31,9 @@ from stockledger.session import work_dir
 
 #: Word classes (the last is the end token), units of the state, steps of a training window, texts side by side.
 CLASSES, UNITS, WINDOW, LANES = 128, 16, 32, 256
-#: Passes that together read the training texts once, and the words whose counts every task knows.
-ROUNDS, FREQUENT = 3, 65_536
+#: Passes that together read the training texts once. Every task knows the counts of words that make up
+#: at least one in so many tokens, so there are no more such words than that.
+ROUNDS, FREQUENT = 3, 100_000
 
 END_WORD, END = 0, CLASSES - 1
 
@@ -221,7 +222,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     tokens = np.bincount(place, openings["n"].to_numpy(float), CLASSES)
     distinct = np.bincount(place, openings["distinct"].to_numpy(float), CLASSES)
     tokens[END], distinct[END] = ends, min(ends, 1)
-    frequent = counts.orderBy(F.col("n").desc(), "word").limit(FREQUENT).select("word", "n").toPandas().sort_values("word")
+    frequent = counts.where(F.col("n") * FREQUENT >= float(tokens.sum())).select("word", "n").toPandas().sort_values("word")
     network = Network.fresh(tokens)
     for part in range(ROUNDS):
         network = _train_round(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == part), network, classes)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Most words whose encodings a Python worker keeps between batches.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 #: Separators that str.split() cuts at although they are not white space to the vocabulary.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -46,9 +46,7 @@ class TrieEncoder:
         self.end = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = [""] * (1 + max([*self.ids.values(), *self.special.values()]))
-        for token, i in [*self.ids.items(), *self.special.items()]:
-            self.tokens[i] = token
+        self.tokens = _token_strings(vocabulary)
         library = Tokenizer.from_str(vocabulary)
         self.normalize, self.split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         # The same division into pieces for Latin text, where Python's own expressions can state it.
@@ -186,6 +184,8 @@ class TrieEncoder:
                 # Keep what this batch uses, and so the frequent words.
                 used = {c for chunks in waiting for c in chunks}
                 self.words = {c: self.words[c] for c in used - new}
+            if len(self.borders) > CACHED_WORDS:
+                self.borders.clear()
             self._learn(new)
             out.extend(b"".join(map(self.words.__getitem__, chunks)) for chunks in waiting)
             waiting.clear()
@@ -193,15 +193,22 @@ class TrieEncoder:
         for text in texts:
             waiting.append(self._chunks(text or ""))
             size += len(waiting[-1])
-            if size > 800_000:
+            if size > 300_000:
                 flush()
                 size = 0
         flush()
         return out
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' strings joined by spaces, as a vocabulary without a decoder reads back."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+@lru_cache(1)
+def _token_strings(vocabulary: str) -> list[str]:
+    """The string of each token id."""
+    spec = json.loads(vocabulary)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    tokens = [""] * (1 + max(ids.values()))
+    for token, i in ids.items():
+        tokens[i] = token
+    return tokens
 
 
 @lru_cache(1)
@@ -209,6 +216,11 @@ def _encoder(vocabulary: str) -> TrieEncoder:
     return TrieEncoder(vocabulary)
 
 
+def decode_ids(ids: bytes | None, tokens: list[str]) -> str:
+    """The tokens' strings joined by spaces, as a vocabulary without a decoder reads back."""
+    return " ".join(map(tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def _vocabulary(path: str) -> str:
     with open(path, encoding="utf-8") as f:
         return f.read()
@@ -229,9 +241,9 @@ def encoder_columns(vocabulary_path: str) -> tuple:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(vocabulary)
+        tokens = _token_strings(vocabulary)
         for ids in batches:
-            yield pa.array([encoder.decode(i.as_py() or b"") for i in ids], pa.string())
+            yield pa.array([decode_ids(i.as_py(), tokens) for i in ids], pa.string())
 
     return encode, decode
 
