@@ -67,6 +67,17 @@ def div_round(num: Column, den: Column, places: int = 2) -> Column:
     return F.round(exact_ratio(num, den), places).cast("double")
 
 
+def div_round_whole(num: Column, den: Column) -> Column:
+    """``num / den`` for whole numbers of up to 30 digits, rounded to 2 places half away from zero.
+
+    Whole-number division of the doubled hundredfold keeps the rounding exact however
+    large the sums are. Null when ``den`` is 0 or null. The result is a double.
+    """
+    top, below = F.abs(num).cast("decimal(30,0)") * F.lit(200).cast("decimal(3,0)"), F.abs(den).cast("decimal(30,0)")
+    hundredths = F.call_function("div", top + below, F.nullif(below * F.lit(2).cast("decimal(1,0)"), F.lit(0)))
+    return F.signum(num.cast("double")) * F.signum(den.cast("double")) * hundredths / 100
+
+
 def round_money(c: Column, places: int = 2) -> Column:
     """An exact decimal sum rounded half away from zero, as a double."""
     return F.round(c, places).cast("double")

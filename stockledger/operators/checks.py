@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import widen
-from stockledger.operators.joins import broadcast_if_small
 from stockledger.schema import MEASURES
 
 
@@ -45,20 +44,11 @@ def duplicate_item_lines(lines: DataFrame) -> DataFrame:
     """Items listed more than once in the same statement file, and whether the repeats agree.
 
     ``lines`` are the cleaned lines with their ``file_id`` and ``file_path``.
-    Repeated keys are found first with a narrow count per file and item;
-    only the lines of those keys are then gathered. Equal minimum and maximum
-    of the nine measures means all repeats are identical.
+    Equal minimum and maximum of the nine measures means all repeats are identical.
     """
     measures = F.struct(*MEASURES)
-    repeated = (
-        lines.groupBy("file_id", "item")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= 2)
-        .select("file_id", "item")
-    )
     return (
-        lines.join(broadcast_if_small(repeated), ["file_id", "item"], "left_semi")
-        .groupBy("file_path", "item")
+        lines.groupBy("file_path", "item")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
             F.min("depot").alias("depot"),

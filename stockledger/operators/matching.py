@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import div_round
 from stockledger.functions.text import first_token
-from stockledger.operators.joins import broadcast_if_small
 from stockledger.schema import MEASURES
 
 _FACT_TAIL = ["depot", "inventory_month", "item"] + MEASURES
 
 
 def _entries(catalog: DataFrame) -> DataFrame:
-    return broadcast_if_small(catalog.select(F.col("product_name").alias("item"), "sno", "company_name"))
+    return catalog.select(F.col("product_name").alias("item"), "sno", "company_name")
 
 
 def attach_companies(lines: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def first_token_candidates(unmatched: DataFrame, catalog: DataFrame) -> DataFram
         "item",
         first_token(F.col("item")).alias("token"),
     )
-    right = broadcast_if_small(
+    right = (
         catalog.select(
             F.col("sno").alias("candidate_sno"),
             F.col("product_name").alias("candidate_product_name"),
@@ -96,7 +95,7 @@ def first_token_candidates(unmatched: DataFrame, catalog: DataFrame) -> DataFram
 
 def _name_flags(catalog: DataFrame) -> DataFrame:
     """One row per distinct product name: whether some entry with that name has a company."""
-    return broadcast_if_small(
+    return (
         catalog.groupBy(F.col("product_name").alias("item")).agg(
             F.max(F.col("company_name").isNotNull()).alias("has_company")
         )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.dates import month_name
-from stockledger.functions.numbers import div_round, round_money, widen
+from stockledger.functions.numbers import div_round, div_round_whole, round_money, widen
 from stockledger.schema import VALUE_SUFFIX, VALUES
 
 MONTH = "inventory_month"
@@ -199,7 +199,8 @@ def mean_stock_from_sums() -> Column:
 def dsi_from_sums(days: int) -> Column:
     """Rounded days sales of inventory from :func:`item_stock_sums` columns:
     average_inventory / total_issues * days = stock_sum * days / (2 * n_rows * total_issues)."""
-    return div_round(F.col("stock_sum") * days, F.col("n_rows") * 2 * F.col("total_issues"))
+    wide = F.lit(2).cast("decimal(1,0)") * F.col("n_rows").cast("decimal(14,0)")
+    return div_round_whole(F.col("stock_sum").cast("decimal(20,0)") * days, wide * F.col("total_issues").cast("decimal(19,0)"))
 
 
 def item_stock_profile(fact: DataFrame) -> DataFrame:

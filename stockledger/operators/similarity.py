@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import spelling_form
+from stockledger.operators.components import component_roots
 
 
 def _drop_one(text: str) -> str:
@@ -83,39 +84,15 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     return indel.unionByName(star.select(F.col("hub").alias("a"), F.col("form").alias("b")))
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest label of each node's connected component, by repeated min-label exchange.
+def connected_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest label of each node's connected component.
 
-    ``nodes`` has ``node`` and ``label``; ``edges`` has ``a`` and ``b``. Each round is a
-    join and an aggregate; labels are checkpointed every round to keep plans short.
-    The loop ends when no label changes.
+    ``nodes`` has ``node`` and ``label``; ``edges`` has ``a`` and ``b``.
     """
-    both = (
-        edges.select("a", "b")
-        .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = nodes.select("node", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), F.col("label").alias("offer")
-        )
-        updated = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select(
-                "node",
-                F.least("label", F.coalesce("offer", "label")).alias("new"),
-                F.col("label").alias("old"),
-            )
-            .withColumnRenamed("new", "label")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+    rooted = nodes.select("node", "label").join(component_roots(edges), "node", "left").select(
+        "node", "label", F.coalesce("root", "node").alias("root"))
+    labels = rooted.groupBy("root").agg(F.min("label").alias("label"))
+    return rooted.select("node", "root").join(labels, "root").select("node", "label")
 
 
 def item_name_clusters(ledger: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.dates import stem_date
 from stockledger.functions.text import blank_to_null, file_name
-from stockledger.operators.joins import broadcast_if_small
 from stockledger.schema import RAW_CELLS
 
 
@@ -79,7 +78,6 @@ def rejected_statement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("file_path", "file_id", "depot", "reason")
     )
-    rejected = broadcast_if_small(rejected)
     # Count the lines of the rejected deliveries only.
     ids = rejected.select("file_id")
     counts = (
@@ -94,22 +92,14 @@ def rejected_statement_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def raw_statement_lines(
-    current_files: DataFrame, lines: DataFrame, broadcast_files: bool | None = None
-) -> DataFrame:
+def raw_statement_lines(current_files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of the current accepted statements as ten text cells.
 
     Stamped with depot, path and statement month; an empty cell becomes null
-    and all other text is kept unchanged. The accepted deliveries (one row per
-    statement file) are broadcast when their count is under the limit, so the
-    lines are not shuffled for this join; beyond it both sides are shuffled on
-    ``file_id``. A caller that already knows the count passes ``broadcast_files``.
+    and all other text is kept unchanged. Spark broadcasts the accepted deliveries
+    (one row per statement file) while they are small, else shuffles both sides.
     """
     accepted = current_files.select("file_id", "file_path", "inventory_month")
-    if broadcast_files is None:
-        accepted = broadcast_if_small(accepted)
-    elif broadcast_files:
-        accepted = F.broadcast(accepted)
     return lines.join(accepted, "file_id", "inner").select(
         "line_id",
         "file_id",

@@ -64,7 +64,6 @@ def test_results_do_not_depend_on_join_strategy(spark, odd):
     names = ["company_monthly_values", "days_sales_of_inventory", "first_token_candidates", "match_rate_by_depot_month",
              "rejected_statement_files", "duplicate_item_lines"]
     broadcast = {n: getattr(jobs, n)(spark, odd).collect() for n in names}
-    spark.conf.set("stockledger.broadcast.maxRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         text = plan(jobs.company_monthly_values(spark, odd))
@@ -74,7 +73,6 @@ def test_results_do_not_depend_on_join_strategy(spark, odd):
                 map(tuple, broadcast[n]), key=repr
             ), n
     finally:
-        spark.conf.unset("stockledger.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from stockledger.operators.components import component_roots
 from stockledger.operators.similarity import connected_labels, deletion_variants, item_name_clusters
 from stockledger.plans import jobs
 
@@ -84,3 +85,8 @@ def test_clusters_of_made_up_spellings(spark):
     assert got["ABD 10"] == ("ABC 10S", 4)
     assert got["abc  10s"] == ("ABC 10S", 4)
     assert got["XYZ"] == ("XYZ", 1)
+
+
+def test_long_chains_are_one_component(spark):
+    links = spark.range(130).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    assert {(r.root, r["count"]) for r in component_roots(links).groupBy("root").count().collect()} == {(0, 131)}
