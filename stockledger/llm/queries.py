@@ -66,8 +66,4 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
-    path = _vocabulary("word_bpe_49k.json")
-    _, decode = trie_bpe.encoder_columns(path)
-    encoded = trie_bpe.encode_documents(_documents(spark, tables_dir).select("doc_id", "text"), path)
-    return encoded.select("doc_id", trie_bpe.n_tokens(F.col("token_ids")).alias("n_tokens"),
-                          F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(decode("token_ids"), 256).alias("decoded_sha256"))
+    return trie_bpe.encoding_digests(_documents(spark, tables_dir), _vocabulary("word_bpe_49k.json"))

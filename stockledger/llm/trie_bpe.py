@@ -17,18 +17,22 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from hashlib import sha256
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 #: Most words whose encodings a Python worker keeps between batches.
 CACHED_WORDS = 200_000
+#: Texts that are encoded together.
+TEXTS_AT_ONCE = 1_000
 
 #: Separators that str.split() cuts at although they are not white space to the vocabulary.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -226,33 +230,39 @@ def _vocabulary(path: str) -> str:
         return f.read()
 
 
-def encoder_columns(vocabulary_path: str) -> tuple:
-    """Two column functions: text to token ids (binary, little-endian unsigned 32-bit) and ids to text.
+def _mapped(docs: DataFrame, columns: list[str], text: str, vocabulary_path: str, schema: str, values: Callable) -> DataFrame:
+    """``columns`` of every row and what ``values`` makes of the token ids, a few texts at a time.
 
-    The file is read once on the driver and sent along (a vocabulary is a few MB).
+    The vocabulary file is read once on the driver and sent along (it has a few MB).
     """
     vocabulary = _vocabulary(vocabulary_path)
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary)
-        for texts in batches:
-            yield pa.array(encoder.encode(texts.to_pylist()), pa.binary())
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                made = values(encoder.encode(part.column(0).to_pylist()), encoder.tokens)
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], *made], [*columns, *new.names])
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _token_strings(vocabulary)
-        for ids in batches:
-            yield pa.array([decode_ids(i.as_py(), tokens) for i in ids], pa.string())
+    new = StructType.fromDDL(schema)
+    given = docs.select(F.col(text).alias("_text"), *columns)
+    return given.mapInArrow(encode, StructType([*docs.select(*columns).schema, *new]))
 
-    return encode, decode
 
+def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text") -> DataFrame:
+    """Add ``n_tokens`` and ``token_ids``, the tokens of the whole text as little-endian unsigned
+    32-bit integers; a null or empty text has none. Columns of these names are replaced."""
+    kept = [c for c in docs.columns if c not in ("n_tokens", "token_ids")]
+    return _mapped(docs, kept, text, vocabulary_path, "n_tokens long, token_ids binary", lambda ids, _: [
+        pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())])
 
-def encode_documents(docs: DataFrame, vocabulary_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """Add the column ``ids``: the tokens of the whole text, four bytes each; none for a null or empty text."""
-    encode, _ = encoder_columns(vocabulary_path)
-    return docs.withColumn(ids, encode(F.col(text)))
 
+def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: digests of each text's token ids and of
+    the text that they decode to, to compare encodings without storing them."""
+    def digests(ids: list[bytes], tokens: list[str]) -> list[pa.Array]:
+        return [pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array([sha256(i).hexdigest() for i in ids], pa.string()),
+                pa.array([sha256(decode_ids(i, tokens).encode()).hexdigest() for i in ids], pa.string())]
 
-def n_tokens(ids: Column) -> Column:
-    return (F.octet_length(ids) / 4).cast("long")
+    return _mapped(docs, ["doc_id"], "text", vocabulary_path, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)

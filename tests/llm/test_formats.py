@@ -43,12 +43,14 @@ def test_encoding_equals_the_library(documents, words):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [*TEXTS, *[words(50, i, 3000) for i in range(30)]]
     library = Tokenizer.from_file(path)
-    _, decode = trie_bpe.encoder_columns(path)
-    rows = trie_bpe.encode_documents(documents(texts), path).withColumn("back", decode("token_ids")).orderBy("doc_id").collect()
-    for text, row in zip(texts, rows):
+    rows = trie_bpe.encode_documents(documents(texts), path).orderBy("doc_id").collect()
+    digests = trie_bpe.encoding_digests(documents(texts), path).orderBy("doc_id").collect()
+    for text, row, digest in zip(texts, rows, digests):
         expected = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(row["token_ids"], "<u4").tolist() == expected
-        assert row["back"] == library.decode(expected, skip_special_tokens=False)
+        back = library.decode(expected, skip_special_tokens=False)
+        assert (digest["n_tokens"], digest["ids_sha256"]) == (len(expected), hashlib.sha256(row["token_ids"]).hexdigest())
+        assert digest["decoded_sha256"] == hashlib.sha256(back.encode()).hexdigest()
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 64, 1000, 4097])
