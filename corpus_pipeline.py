@@ -42,7 +42,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def as_token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``doc_id, source, n_tokens, token_ids``: each text encoded."""
     encoded = trie_bpe.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return encoded.select("doc_id", "source", trie_bpe.n_tokens(F.col("token_ids")).alias("n_tokens"), "token_ids")
+    return encoded.select("doc_id", "source", "n_tokens", "token_ids")
 
 
 STAGES = [
