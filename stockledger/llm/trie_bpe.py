@@ -172,7 +172,10 @@ class TrieEncoder:
     def _learn(self, chunks: set[str]) -> None:
         """Add the encodings of new chunks to the cache."""
         pieces = {c: self._pieces(c) for c in chunks if c not in self.special}
-        known = self.encode_words({p for found in pieces.values() for p in found})
+        needed = {p for found in pieces.values() for p in found}
+        # A word of ASCII letters is spelled as it is, so its encoding may be there from another text.
+        known = {p: self.words[p] for p in needed & self.words.keys() if p.isascii() and p.isalpha()}
+        known |= self.encode_words(needed - known.keys())
         for chunk, found in pieces.items():
             self.words[chunk] = b"".join(map(known.__getitem__, found))
         for chunk in chunks - pieces.keys():
