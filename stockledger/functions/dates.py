@@ -12,8 +12,8 @@ def month_name(month: Column) -> Column:
 
 
 def month_end_micros(month: Column) -> Column:
-    """Microseconds since the epoch of 00:00 UTC on the first day of the next month."""
-    return F.unix_date(F.add_months(month, 1)).cast("long") * F.lit(MICROS_PER_DAY)
+    """Microseconds since the epoch of 00:00 UTC on the first day of the month after any date."""
+    return F.unix_date(F.add_months(F.trunc(month, "month"), 1)).cast("long") * F.lit(MICROS_PER_DAY)
 
 
 def months_between_firsts(later: Column, earlier: Column) -> Column:

@@ -30,14 +30,18 @@ def is_decimal_text(c: Column) -> Column:
     return F.coalesce(trim_white(c).rlike(DECIMAL_TEXT), F.lit(False))
 
 
+def known_quantity(c: Column) -> Column:
+    """A quantity cell as an int, truncated toward zero; null when it is not a number or too large."""
+    # The digits before the point are the value truncated toward zero.
+    return F.when(is_decimal_text(c), F.substring_index(trim_white(c), ".", 1).try_cast("int"))
+
+
 def parse_quantity(c: Column) -> Column:
     """A quantity cell as an int: its integer part, truncated toward zero.
 
-    Null, '-' and anything that is not a decimal number give 0.
+    Null, '-', anything that is not a decimal number and numbers too large for an int give 0.
     """
-    # The digits before the point are the value truncated toward zero; too large gives null, then 0.
-    whole = F.substring_index(trim_white(c), ".", 1).try_cast("int")
-    return F.coalesce(F.when(~is_dash_or_null(c) & is_decimal_text(c), whole), F.lit(0)).cast("int")
+    return F.coalesce(known_quantity(c), F.lit(0))
 
 
 def exact_number(c: Column) -> Column:
@@ -45,13 +49,17 @@ def exact_number(c: Column) -> Column:
     return F.when(is_decimal_text(c), trim_white(c).try_cast("decimal(38,18)"))
 
 
+def known_value(c: Column) -> Column:
+    """A value cell as decimal(18,2), halves rounded away from zero; null when it is not a number or too large."""
+    return F.round(exact_number(c), 2).try_cast(MONEY)
+
+
 def parse_value(c: Column) -> Column:
     """A value cell as decimal(18,2): rounded to cents, halves away from zero.
 
-    Null, '-' and anything that is not a decimal number give 0.
+    Null, '-', anything that is not a decimal number and numbers too large for the type give 0.
     """
-    rounded = F.round(exact_number(c), 2).try_cast(MONEY)
-    return F.coalesce(F.when(~is_dash_or_null(c), rounded), F.lit(0).cast(MONEY))
+    return F.coalesce(known_value(c), F.lit(0).cast(MONEY))
 
 
 def exact_ratio(num: Column, den: Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import (
     is_dash_or_null,
-    is_decimal_text,
+    known_quantity,
+    known_value,
     parse_quantity,
     parse_value,
     trim_white,
@@ -85,8 +86,8 @@ def dropped_statement_lines(raw: DataFrame) -> DataFrame:
 
 
 def unparseable_measure_cells(raw: DataFrame) -> DataFrame:
-    """Measure cells of kept lines that were junk, fractional quantities or sub-cent values,
-    with what the ledger made of them."""
+    """Measure cells of kept lines that were junk (no number, or one too large), fractional
+    quantities or sub-cent values, with what the ledger made of them."""
     kept = raw.where(drop_reason().isNull())
     cells = kept.select(
         "line_id",
@@ -98,14 +99,12 @@ def unparseable_measure_cells(raw: DataFrame) -> DataFrame:
     ).select("line_id", "depot", "inventory_month", "cell.measure", "cell.raw")
     text = trim_white(F.col("raw"))
     is_quantity = F.col("measure").isin(QUANTITIES)
+    known = F.when(is_quantity, known_quantity(F.col("raw")).cast(MONEY)).otherwise(known_value(F.col("raw")))
     issue = (
-        F.when(~is_decimal_text(F.col("raw")), F.lit("junk"))
+        F.when(known.isNull(), F.lit("junk"))
         .when(is_quantity & text.rlike(r"\.[0-9]*[1-9]"), F.lit("truncated"))
         .when(~is_quantity & text.rlike(r"\.[0-9]{2}[0-9]*[1-9]"), F.lit("rounded"))
     )
-    parsed = F.when(is_quantity, parse_quantity(F.col("raw")).cast(MONEY)).otherwise(
-        parse_value(F.col("raw"))
-    )
     return (
         cells.where(~is_dash_or_null(F.col("raw")))
         .withColumn("issue", issue)
@@ -117,6 +116,6 @@ def unparseable_measure_cells(raw: DataFrame) -> DataFrame:
             "inventory_month",
             "raw",
             "issue",
-            parsed.alias("parsed"),
+            F.coalesce(known, F.lit(0).cast(MONEY)).alias("parsed"),
         )
     )

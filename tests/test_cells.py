@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import parse_quantity, parse_value
 from stockledger.functions.text import first_token, normalize_item, spelling_form
-from stockledger.operators.cleaning import drop_reason
+from stockledger.operators.arrivals import late_statements, missing_statement_months
+from stockledger.operators.cleaning import drop_reason, unparseable_measure_cells
 from stockledger.schema import RAW_CELLS
 
 CELLS = {
@@ -45,6 +46,22 @@ def test_parse_cells(spark):
         assert got[cell] == (q, Decimal(v)), cell
 
 
+def test_oversized_quantities_are_listed(spark):
+    cells = {"item": "ZETA PAD 1S", "opening_quantity": "99999999999", "opening_value": "5", "issue_quantity": "12.5"}
+    row = ", ".join(f"cast({cells.get(c)!r} as string) AS {c}" if c in cells else f"cast(null as string) AS {c}" for c in RAW_CELLS)
+    raw = spark.sql(f"SELECT 1L AS line_id, 'D1' AS depot, DATE'2023-04-01' AS inventory_month, {row}")
+    found = {(r.measure, r.issue, r.parsed) for r in unparseable_measure_cells(raw).collect()}
+    assert found == {("opening_quantity", "junk", Decimal("0.00")), ("issue_quantity", "truncated", Decimal("12.00"))}
+
+
+def test_a_mid_month_name_counts_for_its_month(spark):
+    current = spark.sql("""SELECT * FROM VALUES
+        ('a', 'D1', DATE'2023-01-01', TIMESTAMP'2023-02-02'), ('b', 'D1', DATE'2023-02-15', TIMESTAMP'2023-04-20'),
+        ('c', 'D1', DATE'2023-04-01', TIMESTAMP'2023-05-02') AS t(file_path, depot, inventory_month, arrived_at)""")
+    assert [str(r.inventory_month) for r in missing_statement_months(current).collect()] == ["2023-03-01"]
+    assert [(r.file_path, r.days_late) for r in late_statements(current).collect()] == [("b", 50)]
+
+
 def test_item_text_rules(spark):
     rows = [("  A   B  ",), ("A\tB",), ("A  B",), (" lead",), ("solo",)]
     df = spark.createDataFrame(rows, "s string")
