@@ -125,7 +125,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     rated = sized.join(tilts.join(targets.select("_key", "n_docs"), "_key"), "_key").select(
         "doc_id", "size", "_key", _rate(F.col("tilt"), F.col("size") / F.col("mean")).alias("rate"),
         F.pmod(F.xxhash64("doc_id"), slices).alias("_slice"))
-    copies = rated.groupBy("_key", "_slice").applyInPandas(_rounded, "doc_id long, size long, copies long, _key string")
+    # Grouped by the pair as one value, so that a large source is not kept in one task after the join by source.
+    copies = rated.groupBy(F.struct("_key", "_slice").alias("_group")).applyInPandas(_rounded, "doc_id long, size long, copies long, _key string")
     return copies.join(targets, "_key").select(
         "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
