@@ -11,8 +11,6 @@ spans of ``SPAN`` characters. Texts that share many spans share many of these.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -112,10 +110,9 @@ def likeness_of(a: str, b: str) -> float:
 
 
 @F.arrow_udf(StringType())
-def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def fingerprint(texts: pa.Array) -> pa.Array:
     """Column function: the fingerprint of a whole text; a null text counts as empty."""
-    for texts in batches:
-        yield pa.array([fingerprint_text(t.as_py() or "") for t in texts], pa.string())
+    return pa.array([fingerprint_text(t.as_py() or "") for t in texts], pa.string())
 
 
 @F.arrow_udf(DoubleType())
