@@ -47,11 +47,17 @@ def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _runs(size: int, anchor: int):
-    """A task function: the runs of strings with one anchor, for each text."""
+    """A task function: the distinct runs of strings with one anchor, for each text.
+
+    Runs that a text repeats within itself are known to be repeated. They are
+    marked ``again``, and one of them lists all their places as ``known``, with
+    neighbours merged. So a text that repeats one phrase for pages sends few rows.
+    """
+    places_type = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())]))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [], [], []]
+            found, known = [[np.zeros(0, t)] for t in (np.uint64, np.uint64, np.int64, np.int32, np.int32, bool)], []
             for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
                 data = (text or "").encode()
                 if len(data) < size:
@@ -63,13 +69,19 @@ def _runs(size: int, anchor: int):
                 last = np.append(first[1:], len(places)) - 1
                 at = places[first]
                 whole = span_hashes(sums, first, last + size) ^ mixed((at - first).astype(np.uint64))
-                for column, values in zip(found, (pieces[at], whole, np.full(len(at), doc), first, last)):
-                    column.append(values)
-            columns = [np.concatenate(c).astype(t) if c else np.zeros(0, t)
-                       for c, t in zip(found, (np.uint64, np.uint64, np.int64, np.int32, np.int32))]
+                runs, one, same, times = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+                again, listed = times > 1, [None] * len(runs)
+                if again.any():
+                    edges = np.diff(again[same].astype(np.int8), prepend=0, append=0)
+                    begins, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1) - 1
+                    listed[int(again.argmax())] = [{"first": a, "last": b} for a, b in zip(first[begins].tolist(), last[ends].tolist())]
+                for column, values in zip(found, (pieces[at[one]], runs, np.full(len(runs), doc), first[one], last[one], again)):
+                    column.append(values.astype(column[0].dtype))
+                known += listed
+            columns = [np.concatenate(c) for c in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns],
-                ["anchor", "run", "doc_id", "first", "last"])
+                [*(pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns), pa.array(known, places_type)],
+                ["anchor", "run", "doc_id", "first", "last", "again", "known"])
 
     return of_batches
 
@@ -79,12 +91,13 @@ def _strings(size: int):
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                doc, text, firsts, lasts = (c[row].as_py() for c in batch.columns)
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts, lasts)])
-                hashes = span_hashes(prefix_sums(text.encode()), starts, starts + size)
+            for row, firsts, lasts in zip(*batch.columns):
+                if not firsts.is_valid:
+                    continue
+                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(firsts.as_py(), lasts.as_py())])
+                hashes = span_hashes(prefix_sums(row["text"].as_py().encode()), starts, starts + size)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), doc)), pa.array(starts.astype(np.int32))],
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), row["doc_id"].as_py())), pa.array(starts.astype(np.int32))],
                     ["string", "doc_id", "first"])
 
     return of_batches
@@ -94,25 +107,33 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     """Runs of starts of repeated strings: ``doc_id, first, last``, both ends included."""
     work_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text").where(F.octet_length("text") >= size)
-    runs = texts.mapInArrow(_runs(size, anchor), "anchor long, run long, doc_id long, first int, last int")
+    runs = texts.mapInArrow(
+        _runs(size, anchor),
+        "anchor long, run long, doc_id long, first int, last int, again boolean, known array<struct<first: int, last: int>>")
     alike, equal = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
+    repeated = F.col("again") | (F.col("_times") > 1)
     shared = (
         runs.withColumns({"_low": F.min("run").over(alike), "_high": F.max("run").over(alike),
                           "_times": F.count(F.lit(1)).over(equal),
                           "_nth": F.row_number().over(equal.orderBy("doc_id", "first"))})
-        .where((F.col("_times") > 1) | (F.col("_low") != F.col("_high")))
-        .select("doc_id", "first", "last", (F.col("_times") > 1).alias("repeated"),
+        .where(repeated | (F.col("_low") != F.col("_high")))
+        .select("doc_id", "first", "last", "known", repeated.alias("repeated"),
                 ((F.col("_nth") == 1) & (F.col("_low") != F.col("_high"))).alias("unsettled"))
         .checkpoint()
     )
     # Of equal runs one is enough to compare with the others; a text lists few runs.
     unsettled = shared.where("unsettled").groupBy("doc_id").agg(
-        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    strings = texts.join(unsettled, "doc_id").select("doc_id", "text", "firsts", "lasts").mapInArrow(
+        F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
+    # With every row and column in it, this join can read the shuffled documents that the cut reads too.
+    listed = F.when(F.col("_firsts").isNotNull(), F.struct(*docs.columns))
+    strings = docs.join(unsettled, "doc_id", "left").select(listed.alias("row"), "_firsts", "_lasts").mapInArrow(
         _strings(size), "string long, doc_id long, first int")
     times = F.count(F.lit(1)).over(Window.partitionBy("string"))
     single = strings.withColumn("_times", times).where("_times > 1").select("doc_id", "first", F.col("first").alias("last"))
-    return shared.where("repeated").select("doc_id", "first", "last").unionByName(single)
+    return (
+        shared.where("repeated").select("doc_id", "first", "last")
+        .unionByName(shared.where("known is not null").select("doc_id", F.inline("known")))
+        .unionByName(single))
 
 
 def _cut(size: int):
@@ -135,6 +156,13 @@ def _cut(size: int):
     return cut
 
 
+def _with_cut(docs: DataFrame, size: int, anchor: int) -> DataFrame:
+    """``docs`` with a struct ``_cut`` of what is left of each text."""
+    found = repeated_strings(docs, size, anchor).groupBy("doc_id").agg(
+        F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
+    return docs.join(found, "doc_id", "left").select(*docs.columns, _cut(size)("text", "_firsts", "_lasts").alias("_cut"))
+
+
 def remove_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to every row.
 
@@ -142,10 +170,8 @@ def remove_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     ``size`` bytes. Rows that repeat an id and text are copies, so all of their
     text goes. A cut can fall inside a character of several bytes.
     """
-    found = repeated_strings(docs, size, anchor).groupBy("doc_id").agg(
-        F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
-    joined = docs.join(found, "doc_id", "left").withColumn("_cut", _cut(size)("text", "_firsts", "_lasts"))
-    return joined.select(*docs.columns, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "_cut.*")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    return _with_cut(docs, size, anchor).select(*docs.columns, n_bytes, "_cut.*")
 
 
 def without_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) -> DataFrame:
@@ -158,10 +184,8 @@ def without_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
-    cut = remove_repeated(docs.select("doc_id", F.struct(*docs.columns).alias("_row"), "text"), size, anchor)
-    text = F.when(F.col("text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("text")).otherwise(whole_characters("kept")))
-    left = cut.select("_row.*", text.alias("_left"))
-    changed = left.withColumn("text", F.col("_left"))
+    left = F.when(F.col("text").isNotNull(), F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(whole_characters("_cut.kept")))
+    changed = _with_cut(docs, size, anchor).withColumn("text", left)
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("_left").cast(docs.schema["n_chars"].dataType))
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed.select(*docs.columns)
