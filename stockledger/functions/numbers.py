@@ -94,3 +94,28 @@ def round_money(c: Column, places: int = 2) -> Column:
 def widen(c: str) -> Column:
     """An int quantity as a long, before arithmetic that could overflow."""
     return F.col(c).cast("long")
+
+
+def cents(c: str) -> Column:
+    """A value column in whole cents."""
+    return (F.col(c) * 100).cast("decimal(22,0)")
+
+
+def sum_of_ratios(num: Column, den: Column) -> Column:
+    """The sum of ``num / den`` over a group of rows, for whole numbers, with 17 places.
+
+    Whole parts and remainders are summed apart, so large sums keep all their places.
+    Rows whose ``den`` is 0 or null are left out.
+    """
+    den = F.nullif(den.cast("decimal(19,0)"), F.lit(0))
+    rest = (num % den).cast("decimal(19,0)")
+    whole = F.coalesce(F.sum(((num - rest) / den).cast("decimal(28,0)")), F.lit(0)).cast("decimal(20,0)")
+    return whole + F.coalesce(F.sum(rest / den), F.lit(0)).cast("decimal(38,19)")
+
+
+def round_ratio(c: Column, places: int = 2) -> Column:
+    """A long decimal rounded half away from zero, as a double.
+
+    A half that the cut-off last places left a hair short of a half still counts as one.
+    """
+    return F.round(F.round(c, places + 8), places).cast("double")

@@ -46,6 +46,24 @@ def company_list(series: DataFrame, order: str = "first_month") -> DataFrame:
     return firsts.withColumn("position", F.row_number().over(w).cast("long"))
 
 
+def company_menus(series: DataFrame) -> DataFrame:
+    """The company menus of the two per-company charts; the company at position 1 is shown first.
+
+    The turnover chart lists companies by name, the moving-average chart by first
+    month and name. ``series`` is any company report: all have the same companies.
+    """
+    firsts = series.groupBy("company_name").agg(F.min("inventory_month").alias("first_month"))
+    position = F.row_number().over
+    return (
+        firsts.select(
+            "company_name",
+            position(Window.orderBy("company_name")).cast("long").alias("turnover"),
+            position(Window.orderBy("first_month", "company_name")).cast("long").alias("moving_average"))
+        .unpivot("company_name", ["turnover", "moving_average"], "chart", "position")
+        .select("chart", "company_name", "position", (F.col("position") == 1).alias("is_default"))
+    )
+
+
 def company_series(rolling: DataFrame, company: str) -> DataFrame:
     """One company's rows of a company report, selected by exact name."""
     return rolling.where(F.col("company_name") == F.lit(company))

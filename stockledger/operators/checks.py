@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockledger.functions.numbers import widen
-from stockledger.schema import MEASURES
+from stockledger.functions.numbers import is_decimal_text, parse_quantity, parse_value, trim_white, widen
+from stockledger.operators.cleaning import MIN_PRESENT_CELLS, drop_reason, present_cells
+from stockledger.schema import MEASURES, MONEY_SUM, QUANTITIES
 
 
 def quantity_balance_breaks(ledger: DataFrame) -> DataFrame:
@@ -59,3 +60,36 @@ def duplicate_item_lines(lines: DataFrame) -> DataFrame:
         .where(F.col("n_lines") >= 2)
         .select("file_path", "item", "depot", "inventory_month", "n_lines", "identical", "line_ids")
     )
+
+
+def statement_total_reconciliation(current_files: DataFrame, raw: DataFrame) -> DataFrame:
+    """Every statement's printed TOTAL line beside the sum of its stock lines, per measure.
+
+    Of several TOTAL lines the last counts. Statements without one have a null
+    ``printed_total``; statements without lines are listed too.
+    """
+    is_total = (F.trim("item") == "TOTAL") & (present_cells() >= MIN_PRESENT_CELLS)
+
+    def printed(c: str):
+        if c not in QUANTITIES:
+            return parse_value(F.col(c)).cast(MONEY_SUM)
+        # A total can be larger than the quantities it adds up.
+        digits = F.when(is_decimal_text(F.col(c)), F.substring_index(trim_white(F.col(c)), ".", 1))
+        return F.coalesce(digits.try_cast(MONEY_SUM), F.lit(0)).cast(MONEY_SUM)
+
+    def stated(c: str):
+        return parse_quantity(F.col(c)).cast("long") if c in QUANTITIES else parse_value(F.col(c))
+
+    last_total = F.max_by(F.struct(*[printed(c).alias(c) for c in MEASURES]), F.when(is_total, F.col("line_no")))
+    sums = raw.groupBy("file_path").agg(
+        last_total.alias("printed"), *[F.sum(F.when(drop_reason().isNull(), stated(c))).cast(MONEY_SUM).alias(c) for c in MEASURES])
+    measures = F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(f"printed.{c}").alias("printed_total"),
+                 F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM).alias("lines_total"))
+        for c in MEASURES])
+    return (
+        current_files.join(sums, "file_path", "left")
+        .select("file_path", "depot", "inventory_month", F.inline(measures))
+        .select("file_path", "measure", "depot", "inventory_month", "printed_total", "lines_total",
+                (F.col("printed_total") - F.col("lines_total")).cast(MONEY_SUM).alias("difference"))
+    )

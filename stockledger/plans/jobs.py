@@ -197,7 +197,19 @@ def company_value_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return charts.company_value_measures(company_monthly_values(spark, tables_dir))
 
 
+def dashboard_company_menus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return charts.company_menus(company_monthly_values(spark, tables_dir))
+
+
 # Company analytics.
+def company_gross_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_gross_margin(fact(spark, tables_dir))
+
+
+def company_growth_decomposition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return companies.company_growth_decomposition(fact(spark, tables_dir))
+
+
 def company_share_of_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return companies.company_share_of_stock(fact(spark, tables_dir))
 
@@ -255,6 +267,10 @@ def stock_position_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_position_latest(_ledger(spark, tables_dir))
 
 
+def depot_days_of_cover(spark: SparkSession, tables_dir: str, months: int = 3) -> DataFrame:
+    return stock.depot_days_of_cover(_ledger(spark, tables_dir), months)
+
+
 def item_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.item_lifecycle(_ledger(spark, tables_dir))
 
@@ -318,6 +334,11 @@ def negative_stock_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.negative_stock_lines(_ledger(spark, tables_dir))
 
 
+def statement_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    b = build(spark, tables_dir)
+    return checks.statement_total_reconciliation(b.current, b.raw)
+
+
 def duplicate_item_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.duplicate_item_lines(build(spark, tables_dir).lines)
 
