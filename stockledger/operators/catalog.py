@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from stockledger.functions.text import collapse_spaces
 
 
-def product_catalog(products: DataFrame) -> DataFrame:
-    """One row per product list entry: ``sno``, ``product_name``, ``company_name``.
+def product_catalog(products: DataFrame, *more: str) -> DataFrame:
+    """One row per product list entry: ``sno``, ``product_name``, ``company_name`` and the columns in ``more``.
 
     The product name joins code and pack with one space (a null part is
     skipped), then collapses space runs; it is not trimmed. A company that is
@@ -17,7 +17,7 @@ def product_catalog(products: DataFrame) -> DataFrame:
     """
     name = collapse_spaces(F.concat_ws(" ", F.col("item_code"), F.col("item_description")))
     company = F.when(F.trim(F.col("company")) == "", F.lit(None)).otherwise(F.col("company"))
-    return products.select("sno", name.alias("product_name"), company.alias("company_name"))
+    return products.select("sno", name.alias("product_name"), company.alias("company_name"), *more)
 
 
 def catalog_duplicate_products(catalog: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.numbers import div_round
 from stockledger.functions.text import first_token
+from stockledger.operators.catalog import product_catalog
 from stockledger.schema import MEASURES
 
 _FACT_TAIL = ["depot", "inventory_month", "item"] + MEASURES
@@ -38,6 +39,20 @@ def matched_ledger(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     return attach_companies(ledger, catalog).select("line_id", "sno", "company_name", *_FACT_TAIL)
 
 
+def match_by_month(ledger: DataFrame, history: DataFrame) -> DataFrame:
+    """Ledger lines paired with the dated product list entries of equal name that hold in their month.
+
+    An entry holds from ``valid_from`` to ``valid_to``, both included; null sets no
+    limit. Entries that overlap give one row each; lines without one are left out.
+    """
+    entries = product_catalog(history.withColumnRenamed("entry_id", "sno"), "valid_from", "valid_to").select(
+        F.col("sno").alias("entry_id"), F.col("product_name").alias("item"), "company_name", "valid_from", "valid_to")
+    month, start, end = F.col("inventory_month"), F.col("valid_from"), F.col("valid_to")
+    holds = (start.isNull() | (start <= month)) & (end.isNull() | (month <= end))
+    return ledger.join(entries.where("company_name is not null"), "item").where(holds).select(
+        "line_id", "entry_id", "company_name", *_FACT_TAIL)
+
+
 def ledger_with_company(ledger: DataFrame, catalog: DataFrame) -> DataFrame:
     """Left match: every ledger line, once per equal catalog entry or once with nulls."""
     return ledger.join(_entries(catalog), "item", "left").select(

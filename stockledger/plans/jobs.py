@@ -36,7 +36,7 @@ from stockledger.plans.build import build, build_from_tables, fact
 from stockledger.session import new_table_path, save_table
 from stockledger.sources.report_files import read_report
 from stockledger.sources import deliveries
-from stockledger.sources.tables import load_tables
+from stockledger.sources.tables import load_tables, read_product_list_history
 
 LOG = logging.getLogger("stockledger")
 
@@ -79,6 +79,10 @@ def matched_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_table(fact(spark, tables_dir), new_table_path(spark, "matched_ledger"))
 
 
+def catalog_match_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return matching.match_by_month(_ledger(spark, tables_dir), read_product_list_history(spark, tables_dir))
+
+
 def ledger_with_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = build(spark, tables_dir)
     return matching.ledger_with_company(b.ledger, b.catalog)

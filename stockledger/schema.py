@@ -71,6 +71,17 @@ PRODUCT_LIST_SCHEMA = T.StructType(
     ]
 )
 
+PRODUCT_LIST_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("item_code", T.StringType()),
+        T.StructField("item_description", T.StringType()),
+        T.StructField("company", T.StringType()),
+        T.StructField("valid_from", T.DateType()),
+        T.StructField("valid_to", T.DateType()),
+    ]
+)
+
 LEDGER_COLUMNS = ["line_id", "depot", "inventory_month", "item"] + MEASURES
 
 # The eight stock reports: folder name, producing operator, DDL schema, sort keys.

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stockledger.schema import (
+    PRODUCT_LIST_HISTORY_SCHEMA,
     PRODUCT_LIST_SCHEMA,
     STATEMENT_FILES_SCHEMA,
     STATEMENT_LINES_SCHEMA,
@@ -45,6 +46,11 @@ def read_product_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.select("sno", "item_code", "item_description", "company")
 
 
+def read_product_list_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated product list: each entry with the first and last day it is valid."""
+    return spark.read.schema(PRODUCT_LIST_HISTORY_SCHEMA).parquet(_path(tables_dir, "product_list_history"))
+
+
 def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
     """Lazy scans of the three input tables in ``tables_dir``."""
     return Tables(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import re
 import tempfile
 from collections import defaultdict
 from fractions import Fraction
@@ -120,3 +121,18 @@ def test_menus(spark, hand):
     # SIGMA SPRAY of CORVID comes in April, but its DELTA KIT is there from January.
     names = ["ACME", "BOREAL", "CORVID", "DUNE"]
     assert [tuple(r) for r in rows] == [(c, n, i + 1, i == 0) for c in ("moving_average", "turnover") for i, n in enumerate(names)]
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_match_by_month(spark, request, tables):
+    tables_dir, entries = request.getfixturevalue(tables), defaultdict(list)
+    for e in spark.read.parquet(f"{tables_dir}/product_list_history.parquet").collect():
+        name = re.sub(" +", " ", " ".join(p for p in (e.item_code, e.item_description) if p is not None))
+        if (e.company or "").strip(" "):
+            entries[name].append(e)
+    expected = [
+        (r.line_id, e.entry_id, e.company)
+        for r in jobs.statement_ledger(spark, tables_dir).collect() for e in entries[r.item]
+        if (e.valid_from or r.inventory_month) <= r.inventory_month <= (e.valid_to or r.inventory_month)]
+    rows = jobs.catalog_match_by_month(spark, tables_dir).select("line_id", "entry_id", "company_name").collect()
+    assert expected and sorted(map(tuple, rows)) == sorted(expected)
