@@ -88,3 +88,13 @@ def test_without_labels_nothing_is_toxic(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(documents(["a text"]), none, F.lit(True))
     assert toxicity.score_toxicity(documents(["a text", None]), model).where("predicted = 1").count() == 0
+
+
+def test_cut_texts_keep_their_rows(documents, words):
+    texts = [*ODD, "ü" * 50, words(40, 1) + " end", words(40, 1)]
+    docs = documents(texts).selectExpr("*", "'mine' AS kept", "doc_id AS _size")
+    rows = repeated_spans.without_repeated(docs, 21, 12).orderBy("doc_id").collect()
+    cut = repeated_spans.remove_repeated(documents(texts), 21, 12).orderBy("doc_id").collect()
+    for text, row, left in zip(texts, rows, cut, strict=True):
+        assert row["text"] == (None if text is None else left["kept"].decode(errors="ignore"))
+        assert row["kept"] == "mine" and row["_size"] == row["doc_id"] and row["n_chars"] in (None, len(row["text"] or ""))
