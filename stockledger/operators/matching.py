@@ -3,8 +3,8 @@
 The match is an exact equi-join of ``item`` to ``product_name``. The catalog
 is not unique: a line that equals k entries appears k times, so a repeated
 entry multiplies that stock in every report, as the statements' owners expect
-from their catalog. The catalog is broadcast when its entry count is under
-the limit of :mod:`stockledger.operators.joins`, so the ledger is not
+from their catalog. Spark broadcasts the catalog while its size in bytes is
+under ``spark.sql.autoBroadcastJoinThreshold``, so the ledger is not
 shuffled and a hot item costs nothing extra; beyond it both sides are
 shuffled on the item, with adaptive execution splitting any item that holds
 a large share of the lines.
