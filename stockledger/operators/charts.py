@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.schema import VALUES
+from stockledger.session import work_dir
 
 
 def dsi_positive_shift(dsi: DataFrame) -> DataFrame:
     """Adds ``days_sales_of_inventory_adjusted``: shifted so its smallest value is 1
     when any value is 0 or below, unchanged otherwise; for a size scale."""
+    work_dir(dsi.sparkSession)
+    dsi = dsi.checkpoint()  # read twice, computed once
     x = F.col("days_sales_of_inventory")
     m = dsi.select(F.min(x)).scalar()
     return dsi.withColumn(
@@ -25,6 +28,8 @@ def dsi_positive_shift(dsi: DataFrame) -> DataFrame:
 
 def company_values_scaled(values: DataFrame) -> DataFrame:
     """Each of the four values scaled to 0-100 by the largest absolute value of its column."""
+    work_dir(values.sparkSession)
+    values = values.checkpoint()  # read twice, computed once
     stats = values.agg(*[F.max(F.abs(v)).alias(v) for v in VALUES])
     scaled = [
         (F.try_divide(F.abs(v), stats.select(v).scalar()) * 100).cast("double").alias(f"{v}_scaled")
