@@ -33,7 +33,7 @@ from stockledger.operators import (
 from stockledger.operators import catalog as cat
 from stockledger.plans import report_run
 from stockledger.plans.build import build, build_from_tables, fact
-from stockledger.session import new_table_path, save_table
+from stockledger.session import new_table_path, save_table, work_dir
 from stockledger.sources.report_files import read_report
 from stockledger.sources import deliveries
 from stockledger.sources.tables import load_tables, read_product_list_history
@@ -184,11 +184,12 @@ def company_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def company_series(spark: SparkSession, tables_dir: str, company: str | None = None) -> DataFrame:
     """One company's rolling turnover series; without a name, the selector's default company."""
-    matched = fact(spark, tables_dir)
-    rolling = reports.company_rolling_turnover(matched)
+    rolling = reports.company_rolling_turnover(fact(spark, tables_dir))
     if company is not None:
         return charts.company_series(rolling, company)
-    default = charts.company_list(reports.company_moving_average(matched))
+    work_dir(spark)
+    rolling = rolling.checkpoint()  # one pass gives the company list and the series
+    default = charts.company_list(rolling)
     first = default.where(F.col("position") == 1).select("company_name")
     return rolling.join(first, "company_name", "left_semi")
 
