@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from stockledger.llm.byte_hashes import mixed, word_hashes
 from stockledger.operators.components import component_roots
-from stockledger.session import work_dir
+from stockledger.session import new_table_path, save_table, work_dir
 
 #: Words in an n-gram, least similarity of a link, share of such links that must meet, values in a band.
 WORDS, SIMILARITY, RECALL, BAND_ROWS = 5, 0.8, 0.999, 5
@@ -161,6 +161,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The documents without near duplicates: of each class the one with the smallest id stays."""
-    extra = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near duplicates: of each class one row stays, one with the smallest id.
+
+    Rows may share an id or have none; each is compared as a document of its own.
+    """
+    # Only a written table keeps its row numbers when it is read again.
+    rows = save_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_table_path(docs.sparkSession, "numbered"))
+    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
+    named = classes.join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    stays = named.groupBy("class_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_stays"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    extra = named.join(stays, "class_id").where("_row != _stays").select("_row")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)

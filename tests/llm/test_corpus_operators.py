@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from stockledger.llm import language_model as lm
-from stockledger.llm import mixing, near_duplicates, prefix_hashes
+from stockledger.llm import mixing, near_duplicates, prefix_hashes, repeated_spans
 
 
 def _grams(text):
@@ -34,6 +34,16 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(documents, words):
     assert near_duplicates.near_duplicates(documents(texts).where("false")).count() == 0
 
 
+def test_one_of_several_equal_rows_keeps_its_text(documents, words):
+    docs = documents([words(100, 1), words(100, 2), words(100, 3)])
+    nameless = docs.where("doc_id = 2").withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.where("doc_id < 2").unionByName(docs.where("doc_id = 0")).unionByName(nameless).unionByName(nameless)
+    kept = near_duplicates.one_of_each_class(rows)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(r["text"] for r in docs.collect())
+    left = repeated_spans.without_repeated(kept.where("doc_id is not null"))
+    assert {r["doc_id"]: r["text"] for r in left.collect()} == {0: words(100, 1), 1: words(100, 2)}
+
+
 def test_large_groups_are_compared_in_blocks(documents, words, monkeypatch):
     base = words(60, 5).split()
     texts = [" ".join(base + [f"end{i}"]) for i in range(40)]
