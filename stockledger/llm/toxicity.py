@@ -32,8 +32,11 @@ LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 _SIGNS = "".join(re.escape(c) for c in LOOK_ALIKES)
 _SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .\-_*]){3,}[^\W_](?!\w)")
+# Signs that end a word up to the last digit or plus; '!!' and '$$$' after a word are no letters.
+_ENDING = rf"[{_SIGNS}]*[01345789+](?!\d)"
 _DISGUISED = re.compile(
-    rf"[^\W\d_]*(?:[{_SIGNS}]+[^\W\d_]+)+[{_SIGNS}]?"  # signs among letters
+    rf"[^\W\d_]*(?:[{_SIGNS}]+[^\W\d_]+)+(?:{_ENDING})?[{_SIGNS}]?"  # signs among letters
+    rf"|[^\W\d_]+{_ENDING}"  # signs after letters
     rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times or more
 )
 _STRETCH = re.compile(r"(.)\1\1")

@@ -84,6 +84,17 @@ def test_disguised_words_are_restored_and_scored(spark, documents, words):
     assert toxicity.Restorer(model.characters).restore("b l o r g o bl0rg0") == "blorgo blorgo"
 
 
+def test_signs_anywhere_in_a_word_are_read_as_letters(documents, words):
+    # Made-up insults, each disguised at the first, a middle, the last and all letters that have a look-alike.
+    insults = {"idmot": ["1dmot", "idm0t", "idmo7", "1dm07"], "hate": ["h4te", "hat3", "h473", "h4t3"],
+               "shirt": ["5hirt", "sh1rt", "shir7", "5h1r7", "shir+"]}
+    restorer = toxicity.Restorer(toxicity.character_model(documents([f"{words(5, i)} idmot hate shirt ." for i in range(200)])))
+    for plain, disguised in insults.items():
+        assert [restorer.restore(d) for d in disguised] == [plain] * len(disguised)
+    whole = "hate!! a$$$ shirt$$ win32 2024 $50"
+    assert restorer.restore(whole) == whole
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(documents(["a text"]), none, F.lit(True))
