@@ -14,7 +14,6 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,7 +30,8 @@ TOXIC_FROM = 0.7
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e"}
 _SIGNS = "".join(re.escape(c) for c in LOOK_ALIKES)
-_SPACED = re.compile(r"(?<!\w)(?:[^\W_][ .\-_*]){3,}[^\W_](?!\w)")
+# Three or more single letters; three digits in a row are numbers.
+_SPACED = re.compile(r"(?<!\w)(?:(?:[^\W_][ .\-_*]){3,}|(?!\d.\d.\d)(?:[^\W_][ .\-_*]){2})[^\W_](?!\w)")
 # Signs that end a word up to the last digit or plus; '!!' and '$$$' after a word are no letters.
 _ENDING = rf"[{_SIGNS}]*[01345789+](?!\d)"
 _DISGUISED = re.compile(
@@ -40,7 +40,8 @@ _DISGUISED = re.compile(
     rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times or more
 )
 _STRETCH = re.compile(r"(.)\1\1")
-_MARKS = ".,;:!?\"'()"
+# Marks around a word that are not read as its letters: '!' and '(' are, but only ahead of others.
+_OPENING_MARKS, _CLOSING_MARKS = ".,;:?\"')", ".,;:!?\"'()"
 _WORD = re.compile(r"[^\W\d_]+")
 
 # Character classes of the model: 0 between words, 1 to 26 letters, 27 bytes of other letters.
@@ -121,10 +122,8 @@ class Restorer:
     def chunks(self, text: str | None) -> list[str]:
         """The lower-case text between white space, with spaced letters joined."""
         chunks = (text or "").lower().split()
-        # Joining needs at least four single letters in a row, which most texts lack.
-        if b"\1\1\1\1" in bytes(map(min, map(len, chunks), repeat(2))):
-            return _SPACED.sub(lambda m: self.decode(m[0]), " ".join(chunks)).split()
-        return chunks
+        line = " ".join(chunks)
+        return _SPACED.sub(lambda m: self.decode(m[0]), line).split() if _SPACED.search(line) else chunks
 
     def plain(self, chunk: str) -> str:
         """A chunk with its disguised pieces decoded."""
@@ -168,7 +167,7 @@ class Scorer:
         for chunk in set(self.restorer.chunks(text)) - self.nothing:
             known = self.found.get(chunk)
             if known is None:
-                word = chunk.strip(_MARKS)
+                word = chunk.lstrip(_OPENING_MARKS).rstrip(_CLOSING_MARKS)
                 if word[:3] not in self.openings and word.isalpha() and not _STRETCH.search(word):
                     continue
                 known = frozenset(word_features(self.restorer.plain(chunk)) & self.model.weights.keys())

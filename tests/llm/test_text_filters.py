@@ -95,6 +95,21 @@ def test_signs_anywhere_in_a_word_are_read_as_letters(documents, words):
     assert restorer.restore(whole) == whole
 
 
+def test_scoring_finds_the_features_that_fitting_does(documents, words):
+    # Made-up insults, spaced or disguised beside punctuation.
+    texts = ["you d u m b.", 'a "d u m b" one', "so b a d", "b.a d!", "!dmot", "(!dmot)", "(dumb", "dumb!!", "b4d (bad) 1 2 3", "duuumb?", "...idmot", None]
+    characters = toxicity.character_model(documents([f"{words(5, i)} idmot dumb bad ." for i in range(200)]))
+    restorer = toxicity.Restorer(characters)
+    assert [restorer.restore(t) for t in texts[:5]] == ["you dumb.", 'a "dumb" one', "so bad", "bad!", "idmot"]
+    for text in texts:
+        for feature in (found := toxicity.word_features(restorer.restore(text))):
+            # A model of one feature must not depend on what the others begin with.
+            alone = toxicity.Scorer(toxicity.ToxicityModel(characters, {feature: 1.0}, 0.0))
+            assert alone.score(text) > 0.7, (text, feature)
+        others = toxicity.word_features("idmot dumb bad cdumb") - found
+        assert toxicity.Scorer(toxicity.ToxicityModel(characters, dict.fromkeys(others, 1.0), 0.0)).score(text) == 0.5
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(documents(["a text"]), none, F.lit(True))
