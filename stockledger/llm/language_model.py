@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.byte_hashes import prefix_sums, span_hashes, word_edges
-from stockledger.session import work_dir
+from stockledger.session import new_table_path, save_table, work_dir
 
 #: Word classes (the last is the end token), units of the state, steps of a training window, texts side by side.
 CLASSES, UNITS, WINDOW, LANES = 128, 16, 32, 256
@@ -249,37 +249,36 @@ def _scores(model: LanguageModel):
             columns = list(zip(*rows)) or [()] * 5
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(c, t) for c, t in zip(columns, types)], pa.array(model.network.score(sequences) / np.log(10))],
-                ["doc_id", "n_tokens", "n_frequent", "log_frequent", "log_totals", "rare", "log_classes"])
+                [batch.column(0), batch.column(2), *[pa.array(c, t) for c, t in zip(columns, types)], pa.array(model.network.score(sequences) / np.log(10))],
+                ["doc_id", "held_out", "n_tokens", "n_frequent", "log_frequent", "log_totals", "rare", "log_classes"])
 
     return of_batches
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
-    """Learn from the rows where ``held_out`` is false and score every row.
+    """Learn from the rows where ``held_out`` is false or null and score every row.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of
     independent words: the sum of log10((c + 0.5) / (N + 0.5 * (V + 1))). A null text is
-    its end token alone. Without training texts every word is unknown. Rows that repeat
-    an id must repeat its text.
+    its end token alone. Without training texts every word is unknown. Rows without an id,
+    and rows that share one, are documents of their own like all others.
     """
     work_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     learned = texts.where(~F.col("held_out"))
     counts = count_words(learned).checkpoint()
     model = fit_language_model(learned, counts)
-    parts = texts.select("doc_id", "text").mapInArrow(
-        _scores(model), "doc_id long, n_tokens long, n_frequent long, log_frequent double, log_totals double, "
-        "rare array<long>, log_classes double").dropDuplicates(["doc_id"]).checkpoint()
-    rare = parts.select("doc_id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+    parts = save_table(texts.mapInArrow(
+        _scores(model), "doc_id long, held_out boolean, n_tokens long, n_frequent long, log_frequent double, log_totals double, "
+        "rare array<long>, log_classes double").withColumn("_row", F.monotonically_increasing_id()), new_table_path(docs.sparkSession, "scored"))
+    rare = parts.select("_row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
     log_count = F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    rarer = rare.groupBy("doc_id").agg(F.sum(log_count).alias("log_rare"), F.count("n").alias("n_rare"))
+    rarer = rare.groupBy("_row").agg(F.sum(log_count).alias("log_rare"), F.count("n").alias("n_rare"))
     log_counts = F.col("log_frequent") + F.coalesce("log_rare", F.lit(0.0))
     whole = float(np.log10(model.train_tokens + 0.5 * (model.distinct + 1)))
-    scored = parts.drop("rare").join(rarer, "doc_id", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+    return parts.drop("rare").join(rarer, "_row", "left").select(
+        "doc_id", "held_out", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * whole).alias("base_score"),
         (log_counts - F.col("log_totals") + F.col("log_classes")).alias("score"))
-    return texts.select("doc_id", "held_out").join(scored, "doc_id")

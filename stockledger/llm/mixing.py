@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.operators.ordering import running_total
-from stockledger.session import work_dir
+from stockledger.session import new_table_path, save_table, work_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -96,25 +96,33 @@ def source_tilts(counts: DataFrame, targets: DataFrame) -> DataFrame:
 def _rounded(group: pd.DataFrame) -> pd.DataFrame:
     """Whole copies whose words add up to those of the rates: from the largest document to the
     smallest, each takes over what rounding has left."""
-    group = group.sort_values(["size", "doc_id"], ascending=[False, True])
+    group = group.sort_values(["size", "_place", "_text"], ascending=[False, True, True])
     sizes, copies, owed = group["size"].to_numpy(), np.zeros(len(group), np.int64), 0.0
     for i, (size, rate) in enumerate(zip(sizes.tolist(), group["rate"].tolist())):
         owed += size * rate
         if size:
             copies[i] = min(MOST_COPIES, max(0, round(owed / size)))
             owed -= copies[i] * size
-    return group.assign(copies=copies)[["doc_id", "size", "copies", "_key"]]
+    return group.assign(copies=copies)[["_place", "_named", "_row", "size", "copies", "_key"]]
 
 
 def mix_sources(docs: DataFrame) -> DataFrame:
     """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
 
     ``taken`` is ``copies * size``. Documents without words are not taken. Runs on equal
-    rows agree, however they are partitioned. Repeated rows count as documents of their own.
+    rows agree, however they are partitioned. Repeated rows and rows without an id count as
+    documents of their own.
     """
-    spark = docs.sparkSession
-    work_dir(spark)
-    sized = docs.select("doc_id", "source", _key().alias("_key"), F.coalesce(
+    return _row_copies(docs.withColumn("_row", F.monotonically_increasing_id())).drop("_row")
+
+
+def _row_copies(docs: DataFrame) -> DataFrame:
+    """The rows of :func:`mix_sources` with the number ``_row`` that each row of ``docs`` has."""
+    work_dir(docs.sparkSession)
+    # A text's hash takes the place of a missing id, and orders texts that share one.
+    text = F.xxhash64("text")
+    sized = docs.select("_row", F.coalesce("doc_id", text).alias("_place"), F.col("doc_id").isNotNull().alias("_named"),
+                        text.alias("_text"), "source", _key().alias("_key"), F.coalesce(
         F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
     counts = sized.groupBy("_key", "size").agg(F.count(F.lit(1)).alias("n"), F.first("source").alias("source")).checkpoint()
     sources = counts.groupBy("_key").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"),
@@ -123,16 +131,19 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     tilts = source_tilts(counts, targets)
     slices = F.ceil(F.col("n_docs") / ROUNDED_TOGETHER)
     rated = sized.join(tilts.join(targets.select("_key", "n_docs"), "_key"), "_key").select(
-        "doc_id", "size", "_key", _rate(F.col("tilt"), F.col("size") / F.col("mean")).alias("rate"),
-        F.pmod(F.xxhash64("doc_id"), slices).alias("_slice"))
+        "_place", "_named", "_row", "_text", "size", "_key", _rate(F.col("tilt"), F.col("size") / F.col("mean")).alias("rate"),
+        F.pmod(F.xxhash64("_place"), slices).alias("_slice"))
     # Grouped by the pair as one value, so that a large source is not kept in one task after the join by source.
-    copies = rated.groupBy(F.struct("_key", "_slice").alias("_group")).applyInPandas(_rounded, "doc_id long, size long, copies long, _key string")
+    copies = rated.groupBy(F.struct("_key", "_slice").alias("_group")).applyInPandas(
+        _rounded, "_place long, _named boolean, _row long, size long, copies long, _key string")
     return copies.join(targets, "_key").select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        "_row", F.when(F.col("_named"), F.col("_place")).alias("doc_id"), "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them: each row as often as it has copies, columns unchanged."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("_copies")).where(F.col("_copies") > 0)
-    taken = docs.join(copies, "doc_id").select(*[F.col(c) for c in docs.columns], "_copies")
+    # Only a written table keeps its row numbers when it is read again.
+    rows = save_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_table_path(docs.sparkSession, "numbered"))
+    copies = _row_copies(rows).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    taken = rows.join(copies, "_row").select(*[F.col(c) for c in docs.columns], "_copies")
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)

@@ -157,10 +157,16 @@ def _cut(size: int):
 
 
 def _with_cut(docs: DataFrame, size: int, anchor: int) -> DataFrame:
-    """``docs`` with a struct ``_cut`` of what is left of each text."""
+    """``docs`` with a struct ``_cut`` of what is left of each text.
+
+    A text's hash takes the place of a missing id, so equal texts without one are copies.
+    """
+    place = F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    columns = [F.col("_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns]
+    docs = docs.withColumns({"_id": F.col("doc_id"), "doc_id": place})
     found = repeated_strings(docs, size, anchor).groupBy("doc_id").agg(
         F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
-    return docs.join(found, "doc_id", "left").select(*docs.columns, _cut(size)("text", "_firsts", "_lasts").alias("_cut"))
+    return docs.join(found, "doc_id", "left").select(*columns, _cut(size)("text", "_firsts", "_lasts").alias("_cut"))
 
 
 def remove_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) -> DataFrame:

@@ -100,6 +100,21 @@ def test_likelihood_beats_word_counts_and_counts_are_exact(documents, words):
     assert sum(r["score"] for r in tested) > sum(r["base_score"] for r in tested)
 
 
+def test_documents_without_an_id_are_scored_cut_and_mixed(documents, words):
+    texts = [words(60 + i, i) for i in range(40)]
+    named = documents(texts)
+    docs = named.withColumn("doc_id", F.when(F.col("doc_id") % 4 > 0, F.col("doc_id")))
+    scored = lm.score_documents(docs, F.col("doc_id") % 4 == 1).collect()
+    assert sorted(r["n_tokens"] for r in scored) == [61 + i for i in range(40)]
+    assert sorted(r["n_tokens"] for r in scored if r["doc_id"] is None) == [61 + i for i in range(0, 40, 4)]
+    assert {r["held_out"] for r in scored if r["doc_id"] is None} == {False}
+    left = repeated_spans.without_repeated(docs)
+    assert sorted(r["text"] for r in left.collect()) == sorted(texts)
+    copies = Counter({r["size"]: r["copies"] for r in mixing.mix_sources(docs).collect()})
+    mixed = Counter(len(r["text"].split()) for r in mixing.mixed_documents(docs).collect())
+    assert len(copies) == 40 and mixed == +copies and any(n % 4 == 0 for n in mixed)
+
+
 def test_gradient_of_the_network():
     draw = np.random.default_rng(0)
     net = lm.Network.fresh(np.ones(lm.CLASSES))
