@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm import (
-    language_model, mixing, near_duplicates, quality, repeated_spans, sequence_shards, toxicity, trie_bpe)
+    language_model, length_buckets, mixing, near_duplicates, quality, repeated_spans, sequence_shards, token_alignment, toxicity,
+    trie_bpe)
+from stockledger.session import new_table_path
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +69,15 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document, and digests of its token ids and of the text they decode to."""
     return trie_bpe.encoding_digests(_documents(spark, tables_dir), _vocabulary("word_bpe_49k.json"))
+
+
+def bucketed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as training sequences of power-of-two length, one row per piece of a document."""
+    return length_buckets.piece_digests(length_buckets.write_length_buckets(
+        _documents(spark, tables_dir), _vocabulary("byte_bpe_50k.json"), new_table_path(spark, "length_buckets")))
+
+
+def tokenizer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document, and how usual its token pairs are."""
+    return token_alignment.link_report(
+        _documents(spark, tables_dir), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
