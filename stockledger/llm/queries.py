@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm import (
-    language_model, length_buckets, mixing, near_duplicates, quality, repeated_spans, sequence_shards, token_alignment, toxicity,
+    language_model, length_buckets, mixing, near_duplicates, phrases, quality, repeated_spans, sequence_shards, token_alignment, toxicity,
     trie_bpe)
 from stockledger.session import new_table_path
 
@@ -81,3 +81,8 @@ def tokenizer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the tokens of two tokenizers cover every document, and how usual its token pairs are."""
     return token_alignment.link_report(
         _documents(spark, tables_dir), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_documents(spark, tables_dir))
