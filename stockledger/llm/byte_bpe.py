@@ -8,6 +8,7 @@ that this encoder refuses (very long runs of white space) go to the library.
 from __future__ import annotations
 
 import json
+from functools import cached_property
 
 import numpy as np
 import tiktoken
@@ -38,10 +39,15 @@ class ByteVocabulary:
             self.tokens[i] = token
         self._special = set(added) if special else set()
         self._fast = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ids, special_tokens=added)
-        self._library = Tokenizer.from_str(vocabulary)
-        self._library.no_truncation()
-        self._library.no_padding()
-        self._library.encode_special_tokens = not special
+        self._vocabulary = vocabulary
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self._vocabulary)
+        library.no_truncation()
+        library.no_padding()
+        library.encode_special_tokens = not self._special
+        return library
 
     def encode(self, text: str) -> np.ndarray:
         """The text's token ids."""

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from stockledger.llm.byte_bpe import ByteVocabulary
 from stockledger.session import new_table_path
 
-#: Bytes of text that are aligned at a time, and words whose tokens a worker keeps.
-BLOCK_BYTES, KEPT_WORDS = 4_000_000, 200_000
+#: Bytes of text that are aligned at a time, words whose tokens a worker keeps, and words that are encoded together.
+BLOCK_BYTES, KEPT_WORDS, WORDS_AT_ONCE = 2_000_000, 400_000, 1_000
 
 # White space ahead of a space, or a space at either end: words can't be encoded one by one there.
 _LOOSE = re.compile(r"\s |^ | \Z")
@@ -46,16 +46,16 @@ def group_ends(ends_a: list[int], ends_b: list[int]) -> tuple[np.ndarray, np.nda
     """
     last_a, last_b = np.ones(len(ends_a), bool), np.ones(len(ends_b), bool)
     inner_a, inner_b = [], []
-    i = j = 0
-    while i < len(ends_a):
+    i, j, n = 0, 0, len(ends_a)
+    while i < n:
         step = 1
-        while ends_a[i:i + step] == ends_b[j:j + step] and i < len(ends_a):
+        while ends_a[i:i + step] == ends_b[j:j + step] and i < n:
             i, j, step = i + step, j + step, 2 * step
         while step > 1:
             step //= 2
             if ends_a[i:i + step] == ends_b[j:j + step]:
                 i, j = i + step, j + step
-        if i >= len(ends_a):
+        if i >= n:
             break
         a, b = ends_a[i], ends_b[j]
         while a != b:
@@ -105,8 +105,9 @@ class Aligner:
         self.first = ByteVocabulary(byte_vocabulary, special=False)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        self.bytes_b = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
-        self.sizes_a, self.sizes_b = (np.array([len(t) for t in tokens]) for tokens in (self.first.tokens, self.bytes_b))
+        bytes_b = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        self.tokens = [pa.array(tokens, pa.binary()) for tokens in (self.first.tokens, bytes_b)]
+        self.sizes_a, self.sizes_b = (np.array([len(t) for t in tokens]) for tokens in (self.first.tokens, bytes_b))
         # No token reaches over the start of a word, so each word's tokens are its own.
         self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
         # Each id as text, followed by what comes after it: a further token, or the end of its side.
@@ -116,44 +117,71 @@ class Aligner:
 
     def _forget(self) -> None:
         self.places: dict[str, int] = {}
-        self.known: tuple[list[bytes], list[bytes]] = ([], [])
-        self.sound: list[bool] = []
-
-    def _learn(self, words: set[str]) -> None:
-        """Add the tokens of a space and each word."""
-        for word, b in zip(words, self.second.encode(list(words), num_threads=1)):
-            a, given = self.first.encode(f" {word}"), f" {word}".encode()
-            self.places[word] = len(self.sound)
-            self.sound.append(b"".join(map(self.bytes_b.__getitem__, b)) == given == b"".join(
-                map(self.first.tokens.__getitem__, a.tolist())))
-            self.known[0].append(a.astype("<i4").tobytes())
-            self.known[1].append(np.array(b, "<i4").tobytes())
+        # The tokens of all known words by side, joined, and where each word's begin; the last entry is their end.
+        self.known = [np.zeros(0, np.int32)] * 2
+        self.begins = [np.zeros(1, np.int64)] * 2
+
+    def _encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+        """Tokens of a space and each text by both tokenizers, and its bytes; no tokens if they don't give it back."""
+        for text, b in zip(texts, self.second.encode(texts, num_threads=1)):
+            a, data = self.first.encode(f" {text}").astype(np.int32), f" {text}".encode()
+            b, nothing = np.array(b, np.int32), np.zeros(0, np.int32)
+            same = self._bytes(self.tokens[0], a) == data == self._bytes(self.tokens[1], b)
+            yield (a, b, data) if same else (nothing, nothing, data)
+
+    @staticmethod
+    def _bytes(tokens: pa.Array, ids: np.ndarray) -> bytes:
+        """The bytes of some tokens, joined."""
+        return (tokens.take(pa.array(ids)).buffers()[2] or pa.py_buffer(b"")).to_pybytes()
+
+    def _learn(self, words: list[str], apart: bool) -> None:
+        """Add the tokens of a space and each word. Words that can stand ``apart`` are encoded many at a time."""
+        step, added, refused = WORDS_AT_ONCE if apart else 1, [], []
+        parts = [words[at:at + step] for at in range(0, len(words), step)]
+        for part, (a, b, data) in zip(parts, self._encode([" ".join(p) for p in parts])):
+            if not len(a) and len(part) > 1:
+                refused += part
+                continue
+            starts = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) if len(part) > 1 else np.zeros(1, np.int64)
+            borders = np.append(starts[1:], len(data))
+            upto = [np.searchsorted(np.cumsum(sizes[ids]), borders, "right") for sizes, ids in zip((self.sizes_a, self.sizes_b), (a, b))]
+            added.append((part, a, b, *upto))
+        if added:
+            parts, a, b, *upto = zip(*added)
+            new = [w for part in parts for w in part]
+            self.places.update(zip(new, range(len(self.begins[0]) - 1, len(self.begins[0]) + len(new))))
+            for side, (ids, ends) in enumerate(zip((a, b), upto)):
+                before = self.begins[side][-1] + np.cumsum([0, *map(len, ids[:-1])])
+                self.begins[side] = np.concatenate([self.begins[side], *(e + n for e, n in zip(ends, before))])
+                self.known[side] = np.concatenate([self.known[side], *ids])
+        if refused:
+            self._learn(refused, False)
 
     def _tokens(self, places: np.ndarray, side: int) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the words at ``places``, joined, and their numbers."""
-        used, at = np.unique(places, return_inverse=True)
-        known = [self.known[side][i] for i in used.tolist()]
-        sizes = np.array([len(k) // 4 for k in known], np.int64)
-        begins, counts = (np.cumsum(sizes) - sizes)[at], sizes[at]
-        shifts = np.repeat(begins - np.cumsum(counts) + counts, counts)
-        return np.frombuffer(b"".join(known), "<i4")[shifts + np.arange(len(shifts))], counts
+        begins = self.begins[side]
+        counts = begins[places + 1] - begins[places]
+        shifts = np.repeat(begins[places] - np.cumsum(counts) + counts, counts)
+        return self.known[side][shifts + np.arange(len(shifts))], counts
 
     def align(self, texts: list[str | None]) -> Block:
         """Align texts; those that either tokenizer does not give back byte for byte have no tokens."""
-        if len(self.sound) > KEPT_WORDS:
+        if len(self.places) > KEPT_WORDS:
             self._forget()
-        split = [[] if not t else t.split(" ") if self.by_word and not _LOOSE.search(t) else [t] for t in texts]
-        self._learn({w for words in split for w in words} - self.places.keys())
+        apart = [bool(t) and self.by_word and not _LOOSE.search(t) for t in texts]
+        split = [t.split(" ") if cut else [t] if t else [] for t, cut in zip(texts, apart)]
+        for cut in (True, False):
+            self._learn(list({w for words, own in zip(split, apart) if own == cut for w in words} - self.places.keys()), cut)
         places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64)
         n_words = np.array([len(words) for words in split], np.int64)
-        sound = _sums(np.array(self.sound, np.int64)[places], n_words) == n_words
+        sound = _sums(self.begins[0][places + 1] > self.begins[0][places], n_words) == n_words
         places, n_words = places[np.repeat(sound, n_words)], np.where(sound, n_words, 0)
         (a, counts_a), (b, counts_b) = self._tokens(places, 0), self._tokens(places, 1)
         n_a, n_b = _sums(counts_a, n_words), _sums(counts_b, n_words)
         ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         last_a, last_b = group_ends(ends_a.tolist(), ends_b.tolist())
         # Between two neighbouring ends of either side lies one link.
-        ends = np.union1d(ends_a, ends_b)
+        ends = np.sort(np.concatenate([ends_a, ends_b[~last_b]]), kind="stable")
         at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
         n_groups = _sums(last_a, n_a)
         return Block(a, b, last_a, last_b, n_a, n_b, n_groups, n_a + n_b - n_groups, a[at_a], b[at_b])
