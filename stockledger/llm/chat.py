@@ -78,7 +78,8 @@ def _by_conversation(df: DataFrame, *order: str) -> DataFrame:
 def format_conversations(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """One row per turn: ``conv_id, place, in_order, segments``; places count from 0 by ``turn``.
 
-    Null roles and texts count as empty. Repeated rows are turns of their own;
+    Null roles and texts count as empty, and turns without a ``conv_id`` are one
+    conversation. Repeated rows are turns of their own;
     rows of one turn number go by role, then text. A turn that may not follow
     the one before is still formatted, with ``in_order`` false. Rows stream
     through sorted partitions, so a conversation of any length needs no memory.
@@ -124,7 +125,7 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
         for batch in batches:
             rows = []
             for turn in batch.to_pylist():
-                if turn["conv_id"] != conv:
+                if turns is None or turn["conv_id"] != conv:
                     if turns:
                         rows.append(row())
                     conv, turns, loss, counts = turn["conv_id"], hashlib.sha256(), hashlib.sha256(), [0, 0, 0, 0]

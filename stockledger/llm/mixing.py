@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockledger.llm.given_columns import packed, unpacked
 from stockledger.operators.ordering import running_total
 from stockledger.session import new_table_path, save_table, work_dir
 
@@ -113,7 +114,7 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     rows agree, however they are partitioned. Repeated rows and rows without an id count as
     documents of their own.
     """
-    return _row_copies(docs.withColumn("_row", F.monotonically_increasing_id())).drop("_row")
+    return _row_copies(docs.select("doc_id", "text", "source").withColumn("_row", F.monotonically_increasing_id())).drop("_row")
 
 
 def _row_copies(docs: DataFrame) -> DataFrame:
@@ -143,7 +144,6 @@ def _row_copies(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents as the mix takes them: each row as often as it has copies, columns unchanged."""
     # Only a written table keeps its row numbers when it is read again.
-    rows = save_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_table_path(docs.sparkSession, "numbered"))
-    copies = _row_copies(rows).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    taken = rows.join(copies, "_row").select(*[F.col(c) for c in docs.columns], "_copies")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    rows = save_table(packed(docs).withColumn("_row", F.monotonically_increasing_id()), new_table_path(docs.sparkSession, "numbered"))
+    copies = _row_copies(rows.select("_row", "text", "given.doc_id", "given.source")).where("copies > 0").select("_row", "copies")
+    return unpacked(rows.join(copies, "_row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs.columns)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockledger.llm.byte_hashes import mixed, word_hashes
+from stockledger.llm.given_columns import packed, unpacked
 from stockledger.operators.components import component_roots
 from stockledger.session import new_table_path, save_table, work_dir
 
@@ -32,7 +33,7 @@ from stockledger.session import new_table_path, save_table, work_dir
 WORDS, SIMILARITY, RECALL, BAND_ROWS = 5, 0.8, 0.999, 5
 
 #: Sets and n-grams in a block; two blocks are compared at a time.
-BLOCK_SETS, BLOCK_GRAMS = 1_000, 2_000_000
+BLOCK_SETS, BLOCK_GRAMS = 1_000, 1_000_000
 
 
 def n_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
@@ -70,10 +71,10 @@ def _linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     """Compare the sets of one block, or of two blocks with each other.
 
     Returns for each set the documents of the sets it links to, and the smallest
-    document its links reach here.
+    set its links reach here.
     """
     sets = [np.frombuffer(g, np.uint64) for g in group["grams"]]
-    sizes, docs = np.array([len(x) for x in sets]), group["doc_id"].to_numpy()
+    sizes, names = np.array([len(x) for x in sets]), group["set"].to_numpy()
     copies, side = group["copies"].to_numpy(), (group["block"] == group["low"]).to_numpy()
     crossing = group["low"].iat[0] != group["high"].iat[0]
     _, gram = np.unique(np.concatenate(sets), return_inverse=True)
@@ -91,12 +92,12 @@ def _linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
             links[i] &= side != side[i]
     np.fill_diagonal(links, False)
     root = np.full(len(sets), -1)
-    for i in np.argsort(docs):
+    for i in np.argsort(names):
         edge = np.array([i]) if root[i] < 0 else np.zeros(0, int)
         while len(edge):
             root[edge] = i
             edge = np.flatnonzero(links[edge].any(0) & (root < 0))
-    return pd.DataFrame({"doc_id": docs, "n_links": links @ copies, "reached": docs[root]})
+    return pd.DataFrame({"set": names, "n_links": links @ copies, "reached": names[root]})
 
 
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
@@ -104,56 +105,60 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
 
     ``n_links`` counts the other documents at ``similarity`` or above, copies
     included. Chains of links form a class, named after its smallest id. Texts
-    that are null or have no words are alone in their class. Rows that repeat an
-    id are copies.
+    that are null or have no words are alone in their class. Each row is a document of
+    its own: ids may repeat, with equal texts or others, or be null; a class without
+    any id has a null name.
     """
-    work_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    work_dir(spark)
     bands = n_bands(similarity, recall)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, sizes, keys = [], [], []
-            for text in batch.column(1):
+            for text in batch.column(2):
                 grams = gram_set(text.as_py(), words)
                 names.append(hashlib.blake2b(grams.tobytes(), digest_size=16).digest())
                 sizes.append(len(grams))
                 keys.append(_band_keys(grams, bands, BAND_ROWS) if len(grams) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc_id", "name", "n_grams", "bands"])
+                [*batch.columns[:2], pa.array(names, pa.binary()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "digest", "name", "n_grams", "bands"])
 
     @F.arrow_udf("binary")
     def grams_of(texts: pa.Array) -> pa.Array:
         return pa.array([gram_set(t.as_py(), words).tobytes() for t in texts], pa.binary())
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sketches = texts.mapInArrow(sketch, "doc_id long, name binary, n_grams long, bands array<long>").checkpoint()
+    # A text is found again by its digest, since ids need not tell rows apart.
+    texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("digest"), "text")
+    sketches = texts.mapInArrow(sketch, "doc_id long, digest binary, name binary, n_grams long, bands array<long>").checkpoint()
     # Copies have equal bands, so any row's will do.
     sets = sketches.where("n_grams > 0").groupBy("name").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("n_grams").alias("n_grams"),
-        F.first("bands").alias("bands")).checkpoint()
-    met = sets.select("doc_id", F.explode("bands").alias("band"))
-    hubs = met.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = component_roots(met.join(hubs, "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    members = sets.drop("bands").join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+        F.min("doc_id").alias("least"), F.min("digest").alias("digest"), F.count(F.lit(1)).alias("copies"),
+        F.first("n_grams").alias("n_grams"), F.first("bands").alias("bands")).withColumn("set", F.monotonically_increasing_id()).checkpoint()
+    met = sets.select("set", F.explode("bands").alias("band"))
+    hubs = met.groupBy("band").agg(F.min("set").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = component_roots(met.join(hubs, "band").select(F.col("set").alias("a"), F.col("hub").alias("b")))
+    members = sets.select("set", "digest", "copies", "n_grams").join(groups.withColumnRenamed("node", "set"), "set")
     blocks = members.groupBy("root").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("n_blocks"))
-    members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
+    members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("set"), "n_blocks").cast("int")).drop("n_grams")
+    # A written table has a known size: while it is small, Spark sends it to the texts instead of shuffling them.
+    members = save_table(members, new_table_path(spark, "similar_sets"))
     # Each set goes once to every pair of blocks that its own is part of.
     pairs = (
-        texts.join(members.select("doc_id", "root", "copies", "block", "n_blocks"), "doc_id")
-        .dropDuplicates(["doc_id"]).withColumn("grams", grams_of("text")).drop("text")
+        texts.join(members, "digest").dropDuplicates(["set"]).withColumn("grams", grams_of("text")).drop("text")
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")}))
-    compared = pairs.select("root", "low", "high", "block", "doc_id", "copies", "grams").groupBy("root", "low", "high").applyInPandas(
-        lambda group: _linked(group, similarity), "doc_id long, n_links long, reached long").checkpoint()
-    links = compared.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
-    classes = component_roots(compared.select(F.col("doc_id").alias("a"), F.col("reached").alias("b")))
-    named = (
-        sets.select("name", "doc_id", "copies").join(links, "doc_id", "left")
-        .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("name", F.coalesce("root", "doc_id").alias("class_id"),
-                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    compared = pairs.select("root", "low", "high", "block", "set", "copies", "grams").groupBy("root", "low", "high").applyInPandas(
+        lambda group: _linked(group, similarity), "set long, n_links long, reached long").checkpoint()
+    links = compared.groupBy("set").agg(F.sum("n_links").alias("n_links"))
+    classes = component_roots(compared.select(F.col("set").alias("a"), F.col("reached").alias("b")))
+    placed = sets.select("name", "set", "least", "copies").join(classes.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "root", F.coalesce("root", "set"))
+    labels = placed.groupBy("root").agg(F.min("least").alias("class_id"))
+    named = placed.join(labels, "root").join(links, "set", "left").select(
+        "name", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     own = F.col("n_grams") == 0
     return sketches.select("doc_id", "name", "n_grams").join(named, "name", "left").select(
         "doc_id", F.when(own, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
@@ -165,11 +170,13 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
 
     Rows may share an id or have none; each is compared as a document of its own.
     """
+    spark = docs.sparkSession
     # Only a written table keeps its row numbers when it is read again.
-    rows = save_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_table_path(docs.sparkSession, "numbered"))
-    classes = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "class_id")
-    named = classes.join(rows.select("_row", "doc_id"), "_row").checkpoint()
+    rows = save_table(packed(docs).withColumn("row", F.monotonically_increasing_id()), new_table_path(spark, "numbered"))
+    classes = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "class_id")
+    named = classes.join(rows.select("row", "given.doc_id"), "row").checkpoint()
     stays = named.groupBy("class_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_stays"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    extra = named.join(stays, "class_id").where("_row != _stays").select("_row")
-    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written for the same reason as the similar sets: few rows go, and then no text moves.
+    extra = save_table(named.join(stays, "class_id").where("row != stays").select("row"), new_table_path(spark, "near_copies"))
+    return unpacked(rows.join(extra, "row", "left_anti"), docs.columns)

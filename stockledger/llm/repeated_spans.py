@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.llm.byte_hashes import mixed, prefix_sums, span_hashes, window_hashes
+from stockledger.llm.given_columns import packed, unpacked
 from stockledger.session import work_dir
 
 #: Bytes of a repeated string, and of the anchor within it.
@@ -157,16 +158,14 @@ def _cut(size: int):
 
 
 def _with_cut(docs: DataFrame, size: int, anchor: int) -> DataFrame:
-    """``docs`` with a struct ``_cut`` of what is left of each text.
+    """The :func:`packed` rows with a struct ``cut`` of what is left of each text.
 
-    A text's hash takes the place of a missing id, so equal texts without one are copies.
+    Rows are told apart by id and text, so neither repeated nor missing ids mix up texts.
     """
-    place = F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
-    columns = [F.col("_id").alias(c) if c == "doc_id" else F.col(c) for c in docs.columns]
-    docs = docs.withColumns({"_id": F.col("doc_id"), "doc_id": place})
-    found = repeated_strings(docs, size, anchor).groupBy("doc_id").agg(
-        F.collect_list("first").alias("_firsts"), F.collect_list("last").alias("_lasts"))
-    return docs.join(found, "doc_id", "left").select(*columns, _cut(size)("text", "_firsts", "_lasts").alias("_cut"))
+    rows = packed(docs).select(F.xxhash64("given.doc_id", "text").alias("doc_id"), "text", "given")
+    found = repeated_strings(rows, size, anchor).groupBy("doc_id").agg(
+        F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    return rows.join(found, "doc_id", "left").select("text", "given", _cut(size)("text", "firsts", "lasts").alias("cut"))
 
 
 def remove_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) -> DataFrame:
@@ -177,7 +176,8 @@ def remove_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     text goes. A cut can fall inside a character of several bytes.
     """
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    return _with_cut(docs, size, anchor).select(*docs.columns, n_bytes, "_cut.*")
+    own = [F.col("text") if c == "text" else F.col("given").getField(c).alias(c) for c in docs.columns]
+    return _with_cut(docs, size, anchor).select(*own, n_bytes, "cut.*")
 
 
 def without_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) -> DataFrame:
@@ -190,8 +190,8 @@ def without_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     def whole_characters(kept: pa.Array) -> pa.Array:
         return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
 
-    left = F.when(F.col("text").isNotNull(), F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(whole_characters("_cut.kept")))
-    changed = _with_cut(docs, size, anchor).withColumn("text", left)
+    left = F.when(F.col("text").isNotNull(), F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(whole_characters("cut.kept")))
+    changed = unpacked(_with_cut(docs, size, anchor).withColumn("text", left), docs.columns)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(*docs.columns)
+    return changed
