@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.llm import mixing, near_duplicates, repeated_spans, toxicity, trie_bpe
+from stockledger.llm.given_columns import packed, unpacked
 from stockledger.session import new_table_path
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model, learned from all labels, rejects."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels, F.lit(True)))
-    return scored.where("predicted = 0").select(*docs.columns)
+    scored = toxicity.score_toxicity(packed(docs), toxicity.fit_toxicity(docs, labels, F.lit(True)))
+    return unpacked(scored.where("predicted = 0"), docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
