@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame; all but
 the last return the columns of ``docs``. Run it with
 ``corpus_pipeline.run(spark, tables_dir)``; ``TOKENIZER_DIR`` names the folder of
-vocabulary files, and ``tables_dir`` also holds the toxicity labels.
+vocabulary files, and ``tables_dir`` also holds the toxicity labels. The first stage
+sets how many documents the session sends to a Python worker at a time.
 """
 
 from __future__ import annotations
@@ -18,8 +19,20 @@ from stockledger.llm.given_columns import packed, unpacked
 from stockledger.session import new_table_path
 
 
+#: Documents that go to a Python worker at a time: they are long, so Spark's default of 10,000 takes much memory.
+BATCH_ROWS = 1_000
+_BATCH_KEY = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Lower the session's batch size to ``BATCH_ROWS``, unless it is lower already."""
+    rows = int(spark.conf.get(_BATCH_KEY))
+    spark.conf.set(_BATCH_KEY, str(min(rows, BATCH_ROWS) if rows > 0 else BATCH_ROWS))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model, learned from all labels, rejects."""
+    in_small_batches(spark)
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     scored = toxicity.score_toxicity(packed(docs), toxicity.fit_toxicity(docs, labels, F.lit(True)))
     return unpacked(scored.where("predicted = 0"), docs.columns)
