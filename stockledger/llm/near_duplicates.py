@@ -129,8 +129,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     def grams_of(texts: pa.Array) -> pa.Array:
         return pa.array([gram_set(t.as_py(), words).tobytes() for t in texts], pa.binary())
 
-    # A text is found again by its digest, since ids need not tell rows apart.
-    texts = docs.select(F.col("doc_id").cast("long"), F.unhex(F.md5("text")).alias("digest"), "text")
+    # A text is found again by a digest and its id, since ids need not tell rows apart and a text can have many copies.
+    number = F.col("doc_id").cast("long")
+    digest = F.concat(F.unhex(F.md5("text")), F.coalesce(F.unhex(F.hex(number)), F.lit(b"")))
+    texts = docs.select(number.alias("doc_id"), digest.alias("digest"), "text")
     sketches = texts.mapInArrow(sketch, "doc_id long, digest binary, name binary, n_grams long, bands array<long>").checkpoint()
     # Copies have equal bands, so any row's will do.
     sets = sketches.where("n_grams > 0").groupBy("name").agg(
