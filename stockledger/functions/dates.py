@@ -16,6 +16,11 @@ def month_end_micros(month: Column) -> Column:
     return F.unix_date(F.add_months(F.trunc(month, "month"), 1)).cast("long") * F.lit(MICROS_PER_DAY)
 
 
+def utc_month(instant: Column) -> Column:
+    """The first day of the UTC calendar month that a timestamp falls in."""
+    return F.trunc(F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int")), "month")
+
+
 def months_between_firsts(later: Column, earlier: Column) -> Column:
     """Whole calendar months from one first-of-month date to another."""
     return (

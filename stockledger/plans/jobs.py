@@ -276,6 +276,19 @@ def depot_days_of_cover(spark: SparkSession, tables_dir: str, months: int = 3) -
     return stock.depot_days_of_cover(_ledger(spark, tables_dir), months)
 
 
+def stock_ageing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_ageing(_ledger(spark, tables_dir))
+
+
+def stock_transfer_plan(spark: SparkSession, tables_dir: str, keep_days: int = 90, short_days: int = 30) -> DataFrame:
+    return stock.stock_transfer_plan(_ledger(spark, tables_dir), keep_days, short_days)
+
+
+def month_values_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return arrivals.month_values_as_known(t.files, t.lines)
+
+
 def item_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.item_lifecycle(_ledger(spark, tables_dir))
 
