@@ -8,22 +8,15 @@ must land in the same file, so that a micro-batch always holds whole
 deliveries. The stream is read with Structured Streaming and each
 micro-batch is applied in ``foreachBatch``.
 
-Tables kept by the stream are partitioned by ``file_path``: a path's rows
-live in their own partition, and a new delivery of the path replaces that
-partition whole with dynamic partition overwrite. Every partition also keeps
-one marker row (null ``line_id``) naming the delivery it holds, so an empty
-delivery still replaces earlier lines, and a delivery is applied only when
-it is at least as recent (``arrived_at``, then ``file_id``) as the one in
-force. Applying a batch is therefore idempotent and independent of how the
-stream was cut into batches: after a restart, the checkpoint replays at most
-the last batch, and replaying it leaves the same tables.
+Tables kept by the stream are versioned (see :mod:`stockledger.streaming.versions`):
+a delivery's rows are a version of its path, and the latest delivery (``arrived_at``,
+then ``file_id``) is in force, whichever batch brought it. So a reader never finds a path
+missing, and the result does not depend on how the stream was cut into batches: after a
+restart, the checkpoint replays at most the last batch, which changes nothing.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +34,7 @@ from stockledger.sources.deliveries import (
     rejection_reason,
     statement_month,
 )
+from stockledger.streaming.versions import VersionedTable
 
 DELIVERY_SCHEMA = T.StructType(
     STATEMENT_FILES_SCHEMA.fields
@@ -65,93 +59,32 @@ def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     return reader.parquet(landing_dir)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """False before the first batch has written the table (checked by listing, no job)."""
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def _in_force(spark: SparkSession, table_path: str, paths: list[str]) -> DataFrame | None:
-    """The delivery a kept table holds for each of ``paths``, from their marker rows.
-
-    Filtering on the partition column reads only those paths' partitions.
-    """
-    if not paths or not _table_exists(spark, table_path):
-        return None
-    return (
-        spark.read.parquet(table_path)
-        .where(F.col("file_path").isin(paths) & F.col("line_id").isNull())
-        .select("file_path", F.col("arrived_at").alias("held_at"), F.col("file_id").alias("held_id"))
-    )
-
+def newest_deliveries(batch: DataFrame) -> DataFrame:
+    """The latest delivery of each path in a batch, with the ``reason`` if it is rejected.
+    Checkpointed, as every table that the batch changes needs it."""
+    work_dir(batch.sparkSession)
+    newest = latest_deliveries(batch.select(*FILE_COLUMNS).distinct()).drop("first_arrived_at")
+    return newest.withColumn("reason", rejection_reason(F.col("file_path"))).checkpoint()
 
-class Winners(NamedTuple):
-    """The deliveries a batch applies, and which of their paths are statements."""
 
-    frame: DataFrame
-    accepted_paths: int
-    rejected_paths: int
+def _accepted(newest: DataFrame) -> DataFrame:
+    return newest.where("reason is null").select(
+        "file_path", "file_id", "arrived_at", statement_month(F.col("file_path")).alias("inventory_month"))
 
 
-def winning_deliveries(batch: DataFrame, table_path: str) -> Winners:
-    """The latest delivery of each path in the batch, kept when it is at least as recent
-    as the delivery the table holds for that path. Checkpointed, because the batch
-    then overwrites the very partitions this comparison reads."""
-    spark = batch.sparkSession
-    work_dir(spark)
-    newest = latest_deliveries(batch.select(*FILE_COLUMNS).distinct()).drop("first_arrived_at")
-    newest = newest.withColumn("reason", rejection_reason(F.col("file_path")))
-    # The paths of one micro-batch and their rejection reasons: a list bounded by the
-    # batch size, used to prune partitions and to skip writes with nothing to write.
-    listed = newest.select("file_path", "reason").collect()
-    paths = [r.file_path for r in listed]
-    held = _in_force(spark, table_path, paths)
-    if held is not None:
-        newer = F.struct("arrived_at", "file_id") >= F.struct("held_at", "held_id")
-        newest = newest.join(held, "file_path", "left").where(F.col("held_at").isNull() | newer)
-        newest = newest.drop("held_at", "held_id")
-    accepted = sum(r.reason is None for r in listed)
-    return Winners(newest.checkpoint(eager=True), accepted, len(listed) - accepted)
-
-
-def _cleaned(batch: DataFrame, winners: Winners) -> DataFrame:
-    accepted = winners.frame.where(F.col("reason").isNull()).select(
-        "file_id", "file_path", statement_month(F.col("file_path")).alias("inventory_month")
-    )
+def _cleaned(batch: DataFrame, newest: DataFrame) -> DataFrame:
+    """Ledger lines of the batch's accepted deliveries, with ``file_id`` and ``file_path``."""
     lines = batch.where(F.col("line_id").isNotNull()).select(
         "line_id", "depot", "file_id", "line_no", *RAW_CELLS
     ).dropDuplicates(["line_id"])
-    return clean_statement_lines(raw_statement_lines(accepted, lines))
-
-
-def _markers(winners: Winners, columns: list[str], types: dict[str, str]) -> DataFrame:
-    """One marker row per accepted winning delivery, with null in every other column."""
-    accepted = winners.frame.where(F.col("reason").isNull())
-    return accepted.select(
-        *[
-            F.col(c) if c in ("file_path", "file_id", "arrived_at") else F.lit(None).cast(types[c]).alias(c)
-            for c in columns
-        ]
-    )
-
-
-def _overwrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    return clean_statement_lines(raw_statement_lines(_accepted(newest), lines))
 
 
-def quarantine(winners: Winners, batch: DataFrame, path: str, batch_id: int) -> None:
+def quarantine(newest: DataFrame, batch: DataFrame, path: str, batch_id: int) -> None:
     """Record rejected deliveries of this batch (idempotent per batch id)."""
-    if winners.rejected_paths == 0:
+    rejected = newest.where(F.col("reason").isNotNull())
+    if rejected.isEmpty():
         return
-    rejected = winners.frame.where(F.col("reason").isNotNull())
     counts = batch.where(F.col("line_id").isNotNull()).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("line_count")
     )
@@ -164,110 +97,76 @@ def quarantine(winners: Winners, batch: DataFrame, path: str, batch_id: int) ->
         "arrived_at",
         F.lit(batch_id).cast("long").alias("batch_id"),
     )
-    _overwrite_partitions(out, path, "batch_id")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
+
+
+def _by_path(path: str) -> VersionedTable:
+    return VersionedTable(path, "file_path", ["arrived_at", "file_id"])
 
 
 class LedgerUpsert:
     """``foreachBatch`` handler that keeps the ledger table current."""
 
     def __init__(self, table_path: str, quarantine_path: str):
-        self.table_path = table_path
+        self.table = _by_path(table_path)
         self.quarantine_path = quarantine_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        winners = winning_deliveries(batch, self.table_path)
-        quarantine(winners, batch, self.quarantine_path, batch_id)
-        if winners.accepted_paths == 0:
-            return
-        rows = _cleaned(batch, winners).join(
-            winners.frame.select("file_id", "arrived_at"), "file_id"
-        ).select("file_path", "file_id", "arrived_at", *LEDGER_COLUMNS)
-        types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-        _overwrite_partitions(rows.unionByName(_markers(winners, rows.columns, types)), self.table_path, "file_path")
+        newest = newest_deliveries(batch)
+        quarantine(newest, batch, self.quarantine_path, batch_id)
+        self.table.publish(_cleaned(batch, newest).select("file_path", *LEDGER_COLUMNS), _accepted(newest), batch_id)
 
 
 def read_ledger_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The ledger a stream keeps: its line rows, without the delivery markers."""
-    return spark.read.parquet(table_path).where(F.col("line_id").isNotNull()).select(*LEDGER_COLUMNS)
+    """The ledger a stream keeps: the lines of the deliveries in force."""
+    return _by_path(table_path).read(spark).select(*LEDGER_COLUMNS)
+
+
+def _by_month(base_path: str) -> VersionedTable:
+    return VersionedTable(f"{base_path}/company_values", "inventory_month", ["batch_id"])
 
 
 class CompanyValuesUpsert:
     """``foreachBatch`` handler that keeps company-month values current.
 
     Each accepted delivery's contribution (its matched value sums per company
-    and month, and its quantity sums per company and item) is kept per path;
-    a new delivery of the path replaces, and so retracts, the earlier
-    contribution. The company-months of the affected months are then summed
-    again from the contributions and rewritten month by month.
+    and month, and its quantity sums per company and item) is a version of its path,
+    so a new delivery of the path retracts the earlier contribution. The months that
+    the batch touches are then summed again and published together.
     """
 
     def __init__(self, catalog: DataFrame, base_path: str, reports_dir: str | None = None):
         self.catalog = catalog
-        self.contrib_path = f"{base_path}/contributions"
-        self.items_path = f"{base_path}/item_contributions"
-        self.values_path = f"{base_path}/company_values"
+        self.contributions = _by_path(f"{base_path}/contributions")
+        self.items = _by_path(f"{base_path}/item_contributions")
+        self.values = _by_month(base_path)
         self.quarantine_path = f"{base_path}/quarantine"
         self.reports_dir = reports_dir
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = winning_deliveries(batch, self.contrib_path)
-        quarantine(winners, batch, self.quarantine_path, batch_id)
-        if winners.accepted_paths == 0:
+        newest = newest_deliveries(batch)
+        quarantine(newest, batch, self.quarantine_path, batch_id)
+        accepted = _accepted(newest)
+        # The calendar months of one batch, few however many deliveries it has.
+        months = [r[0] for r in accepted.select("inventory_month").distinct().collect()]
+        if not months:
             return
-        keys = ["file_path", "file_id", "arrived_at"]
-        lines = _cleaned(batch, winners).join(winners.frame.select("file_id", "arrived_at"), "file_id")
-        with_path = attach_companies(lines, self.catalog)
-        contrib = with_path.groupBy(*keys, "company_name", "inventory_month").agg(
-            F.sum("opening_value").alias("opening_value"),
-            F.sum("receipt_value").alias("receipt_value"),
-            F.sum("issue_value").alias("issue_value"),
-            F.sum("closing_value").alias("closing_value"),
-        ).withColumn("line_id", F.lit(0).cast("long"))
-        stock = reports.item_stock_sums(with_path, keys + ["company_name", "item"]).withColumn(
-            "line_id", F.lit(0).cast("long")
-        )
-        for df, path in ((contrib, self.contrib_path), (stock, self.items_path)):
-            types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-            _overwrite_partitions(df.unionByName(_markers(winners, df.columns, types)), path, "file_path")
-        self._rewrite_months(spark, winners)
+        matched = attach_companies(_cleaned(batch, newest), self.catalog)
+        sums = matched.groupBy("file_path", "company_name", "inventory_month").agg(*[F.sum(v).alias(v) for v in VALUES])
+        self.contributions.publish(sums.sortWithinPartitions("inventory_month"), accepted, batch_id)
+        self.items.publish(reports.item_stock_sums(matched, ["file_path", "company_name", "item"]), accepted, batch_id)
+        touched = self.contributions.read(spark).where(F.col("inventory_month").isin(months))
+        listed = accepted.select("inventory_month").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        self.values.publish(reports.company_monthly_values(touched), listed, batch_id)
         if self.reports_dir:
-            self._rewrite_reports(spark)
-
-    def _rewrite_months(self, spark: SparkSession, winners: Winners) -> None:
-        months = winners.frame.where(F.col("reason").isNull()).select(
-            statement_month(F.col("file_path")).alias("inventory_month")
-        ).distinct()
-        contrib = spark.read.parquet(self.contrib_path).where(F.col("company_name").isNotNull())
-        affected = contrib.join(months, "inventory_month", "left_semi")
-        values = reports.company_monthly_values(affected)
-        marker = months.select(
-            F.lit(None).cast("string").alias("company_name"),
-            "inventory_month",
-            *[F.lit(None).cast(t).alias(c) for c, t in [("month", "string")] + [(v, "double") for v in VALUES]],
-        )
-        _overwrite_partitions(values.unionByName(marker), self.values_path, "inventory_month")
-
-    def _rewrite_reports(self, spark: SparkSession) -> None:
-        sums = reports.company_month_sums(
-            spark.read.parquet(self.contrib_path).where(F.col("company_name").isNotNull())
-        )
-        stock = spark.read.parquet(self.items_path).where(F.col("company_name").isNotNull())
-        write_all_reports(sums, reports.dsi_from_partial_sums(stock), self.reports_dir)
+            sums = reports.company_month_sums(self.contributions.read(spark))
+            write_all_reports(sums, reports.dsi_from_partial_sums(self.items.read(spark)), self.reports_dir)
 
 
 def read_company_values(spark: SparkSession, base_path: str) -> DataFrame:
-    """Company-month values a stream keeps, without the month markers."""
-    return (
-        spark.read.parquet(f"{base_path}/company_values")
-        .where(F.col("company_name").isNotNull())
-        .select(
-            "company_name",
-            F.col("inventory_month").cast("date"),
-            "month",
-            *VALUES,
-        )
-    )
+    """Company-month values a stream keeps."""
+    return _by_month(base_path).read(spark).select("company_name", "inventory_month", "month", *VALUES)
 
 
 def run_until_caught_up(

@@ -15,6 +15,7 @@ from stockledger.schema import REPORTS
 from stockledger.sources.report_files import read_report
 from stockledger.sources.tables import load_tables
 from stockledger.streaming import deliveries as sd
+from stockledger.streaming.versions import VersionedTable
 
 
 def land(spark, tables_dir, landing, chunks, first=0, last=None):
@@ -68,6 +69,25 @@ def test_replayed_batch_changes_nothing(spark, small):
     assert sorted(once) == sorted(sd.read_ledger_table(spark, f"{base}/ledger").collect())
 
 
+def test_readers_see_a_batch_whole_or_not_at_all(spark):
+    """Made-up groups: a reader that has its plan keeps its answer, and an unpublished batch is not seen."""
+    path = tempfile.mkdtemp(prefix="versions-")
+    table = VersionedTable(path, "k", ["at"])
+
+    def batch(rows, versions):
+        return spark.createDataFrame(rows, "k string, v int"), spark.createDataFrame(versions, "k string, at int")
+
+    table.publish(*batch([("a", 1), ("a", 2), ("b", 3)], [("a", 1), ("b", 1)]), 0)
+    before = table.read(spark)
+    table.publish(*batch([("a", 4)], [("a", 2), ("b", 2)]), 1)
+    assert sorted(r.v for r in before.collect()) == [1, 2, 3]
+    assert [r.v for r in table.read(spark).collect()] == [4]
+    table.publish(*batch([("a", 5)], [("a", 1)]), 2)  # older than what is in force
+    table.publish(*batch([("a", 6)], [("a", 3)]), 1)  # a replay
+    spark.createDataFrame([("a", 7)], "k string, v int").write.parquet(f"{path}/rows/part=b3-stopped")
+    assert [r.v for r in table.read(spark).collect()] == [4]
+
+
 def test_company_values_stream_equals_batch(spark, small):
     base = tempfile.mkdtemp(prefix="stream-")
     land(spark, small, f"{base}/landing", 4)
