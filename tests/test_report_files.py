@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stockledger.plans import jobs, report_run
+from stockledger.session import work_dir
 from stockledger.schema import PRODUCT_LIST_SCHEMA, REPORTS, STATEMENT_FILES_SCHEMA, STATEMENT_LINES_SCHEMA
 from stockledger.sources.report_files import read_report
 
@@ -41,8 +42,11 @@ def test_report_folders(spark, small):
             assert _le(ka, kb), (folder, key, a, b)
         with open(parts[0]) as fh:
             first[folder] = fh.read()
-    # A rerun replaces every folder whole and leaves the same content.
+    # A rerun replaces every folder whole, leaves the same content and no table besides.
+    kept = sorted(glob.glob(f"{work_dir(spark).removeprefix('file:')}/stockledger/*"))
     jobs.stock_report_run(spark, small, out)
+    assert sorted(glob.glob(f"{work_dir(spark).removeprefix('file:')}/stockledger/*")) == kept
+    assert not [k for k in kept if "/company_month_sums-" in k]
     for folder in REPORTS:
         parts = _files(f"{out}/{folder}")
         assert len(parts) == 1
