@@ -12,6 +12,7 @@ resume anywhere.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -55,6 +56,15 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={})
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The text's ids. The encoder refuses very long runs of white space; those are cut, which decodes to the same text."""
+    try:
+        return encoding.encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        parts = re.split(r"(\s{100000})", text)
+        return np.concatenate([encoding.encode_to_numpy(part, disallowed_special=()) for part in parts if part])
+
+
 def token_sequences(docs: DataFrame, ranks_path: str, length: int = LENGTH) -> DataFrame:
     """``task, place, doc_id, part, n_tokens, tokens``: each text's tokens and an end token, ``length`` at a time.
 
@@ -73,7 +83,7 @@ def token_sequences(docs: DataFrame, ranks_path: str, length: int = LENGTH) -> D
         for batch in batches:
             docs, parts, sizes, data = [], [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = _encode(encoding, text.as_py() or "")
                 n = len(ids) // length + 1
                 padded = np.full(n * length, end, "<u2")
                 padded[:len(ids)] = ids

@@ -34,10 +34,11 @@ _SIGNS = "".join(re.escape(c) for c in LOOK_ALIKES)
 _SPACED = re.compile(r"(?<!\w)(?:(?:[^\W_][ .\-_*]){3,}|(?!\d.\d.\d)(?:[^\W_][ .\-_*]){2})[^\W_](?!\w)")
 # Signs that end a word up to the last digit or plus; '!!' and '$$$' after a word are no letters.
 _ENDING = rf"[{_SIGNS}]*[01345789+](?!\d)"
+# A match starts where a run of letters does, so a very long run is tried once.
 _DISGUISED = re.compile(
-    rf"[^\W\d_]*(?:[{_SIGNS}]+[^\W\d_]+)+(?:{_ENDING})?[{_SIGNS}]?"  # signs among letters
+    rf"(?<![^\W\d_])(?:[^\W\d_]*(?:[{_SIGNS}]+[^\W\d_]+)+(?:{_ENDING})?[{_SIGNS}]?"  # signs among letters
     rf"|[^\W\d_]+{_ENDING}"  # signs after letters
-    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*"  # a letter three times or more
+    rf"|[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*)"  # a letter three times or more
 )
 _STRETCH = re.compile(r"(.)\1\1")
 # Marks around a word that are not read as its letters: '!' and '(' are, but only ahead of others.
