@@ -166,13 +166,11 @@ def issue_forecast(values: DataFrame, history: int = 12) -> DataFrame:
     sums = _company_issues(values)
     w = Window.partitionBy("company_name").orderBy(F.col("inventory_month").desc())
     recent = (
-        sums.withColumn("rn", F.row_number().over(w))
+        sums.withColumns({"rn": F.row_number().over(w), "last_month": F.first("inventory_month").over(w)})
         .where(F.col("rn") <= history)
         .withColumn("x", _month_number(F.col("inventory_month")))
     )
-    fit = _trend_fit(recent, ["company_name"]).join(
-        recent.groupBy("company_name").agg(F.max("inventory_month").alias("last_month")), "company_name"
-    )
+    fit = _trend_fit(recent, ["company_name", "last_month"])
     forecast, method = _trend_at(_month_number(F.add_months("last_month", 1)))
     return fit.select(
         "company_name",

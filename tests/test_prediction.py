@@ -93,3 +93,13 @@ def test_backtest_equals_brute_force(spark, small):
             continue
         assert got[company].months_tested == len(errors)
         assert abs(got[company].mean_absolute_error - sum(errors) / len(errors)) <= 0.02
+
+
+def test_forecast_reads_the_lines_once(spark, small):
+    """With adaptive execution off, the plan text shows every scan."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = jobs.issue_forecast(spark, small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("statement_lines.parquet") == 1
