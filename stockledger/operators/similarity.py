@@ -6,6 +6,10 @@ insertion or deletion one on one side). Joining on such deletion variants
 therefore finds every pair within distance k, and the exact distance is then
 checked with Spark's built-in ``levenshtein``. Variants are built with
 higher-order array functions, entirely inside the JVM.
+
+The number of variants grows with a power of the length, so long names are cut
+into k + 1 pieces instead: k edits leave one of them whole, moved by at most k
+characters. Short names are not, as many of them share a piece like a bottle size.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from stockledger.functions.text import spelling_form
 from stockledger.operators.components import component_roots
 
 
+#: Longest catalog name that is found by its deletion variants; longer ones are found by their pieces.
+SHORT_NAME = 40
+
+
 def _drop_one(text: str) -> str:
     """SQL for the array of texts made by deleting one character of ``text``."""
     return (
@@ -34,6 +42,25 @@ def deletion_variants(c: str, k: int) -> Column:
     return F.expr(f"array_distinct(concat(array({c}), {one}, {two}))")
 
 
+def _piece(text: str, length: str, k: int, shift: str) -> str:
+    """SQL for piece ``i`` of the ``k + 1`` pieces of a name of ``length``, read in ``text`` at ``shift`` characters from its place."""
+    start, end = f"int(i * {length} div {k + 1})", f"int((i + 1) * {length} div {k + 1})"
+    return f"struct({length} AS length, i, substring({text}, {start} + {shift} + 1, {end} - {start}) AS piece)"
+
+
+def own_pieces(c: str, k: int) -> Column:
+    """The ``k + 1`` pieces of a name."""
+    return F.expr(f"transform(sequence(0, {k}), i -> {_piece(c, f'char_length({c})', k, '0')})")
+
+
+def pieces_within(c: str, k: int) -> Column:
+    """Every piece that a name within ``k`` edits of the text may share with it."""
+    shifts = f"sequence(greatest(-{k}, -int(i * n div {k + 1})), {k})"
+    of_length = f"flatten(transform(sequence(0, {k}), i -> transform({shifts}, s -> {_piece(c, 'n', k, 's')})))"
+    lengths = f"sequence(greatest(char_length({c}) - {k}, 0), char_length({c}) + {k})"
+    return F.expr(f"array_distinct(flatten(transform({lengths}, n -> {of_length})))")
+
+
 def _lengths_near(df: DataFrame, col: str, other: DataFrame, other_col: str, k: int) -> DataFrame:
     """Rows of ``df`` whose text length is within ``k`` of some length in ``other``."""
     lengths = other.select(
@@ -52,9 +79,12 @@ def item_fuzzy_catalog_match(unmatched: DataFrame, catalog: DataFrame, max_dista
     names = entries.select("product_name").distinct()
     items = _lengths_near(items, "item", names, "product_name", max_distance)
     names = _lengths_near(names, "product_name", items, "item", max_distance)
-    iv = items.select("item", F.explode(deletion_variants("item", max_distance)).alias("v"))
-    nv = names.select("product_name", F.explode(deletion_variants("product_name", max_distance)).alias("v"))
-    pairs = iv.join(nv, "v").select("item", "product_name").distinct()
+    item_length, name_length = F.char_length("item"), F.char_length("product_name")
+    short = items.where(item_length <= SHORT_NAME + max_distance).select("item", F.explode(deletion_variants("item", max_distance)).alias("v")).join(
+        names.where(name_length <= SHORT_NAME).select("product_name", F.explode(deletion_variants("product_name", max_distance)).alias("v")), "v")
+    long = items.where(item_length > SHORT_NAME - max_distance).select("item", F.explode(pieces_within("item", max_distance)).alias("v")).join(
+        names.where(name_length > SHORT_NAME).select("product_name", F.explode(own_pieces("product_name", max_distance)).alias("v")), "v")
+    pairs = short.drop("v").unionByName(long.drop("v")).distinct()
     near = pairs.withColumn("distance", F.levenshtein("item", "product_name")).where(
         F.col("distance") <= max_distance
     )

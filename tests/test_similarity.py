@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from stockledger.operators.components import component_roots
-from stockledger.operators.similarity import connected_labels, deletion_variants, item_name_clusters
+from stockledger.operators.similarity import connected_labels, deletion_variants, item_fuzzy_catalog_match, item_name_clusters
 from stockledger.plans import jobs
 
 
@@ -42,6 +44,29 @@ def test_fuzzy_match_equals_brute_force(spark, medium):
     assert got == expected
 
 
+def test_short_and_long_names_equal_brute_force(spark):
+    """Made-up names around the length where the search changes its way, and very long ones, each with up to three edits."""
+    rng = random.Random(5)
+    names = ["".join(rng.choice("ABµ ") for _ in range(n)) for n in [1, 2, 3, *range(36, 46), 250, 251]]
+    items = {"", "A"}
+    for name in names:
+        for edits in (0, 1, 2, 2, 2, 3):
+            text = name
+            for _ in range(edits):
+                at = rng.choice([0, len(text), rng.randint(0, len(text))])
+                text = text[:at] + rng.choice(["", "A", "C"]) + text[at + rng.randint(0, 1):]
+            items.add(text)
+    catalog = spark.createDataFrame([(str(i), n, "X") for i, n in enumerate(names)], "sno string, product_name string, company_name string")
+    found = item_fuzzy_catalog_match(spark.createDataFrame([(i,) for i in items], "item string"), catalog).collect()
+    expected = set()
+    for item in items:
+        near = [(lev(item, n) if abs(len(item) - len(n)) <= 2 else 3, str(i)) for i, n in enumerate(names)]
+        best = min(near)[0]
+        expected |= {(item, sno, d) for d, sno in near if d == best and 1 <= best <= 2}
+    assert {(r.item, r.sno, r.distance) for r in found} == expected
+    assert any(len(item) > 200 for item, _, _ in expected)
+
+
 def test_clusters_equal_brute_force(spark, odd):
     items = [r.item for r in jobs.statement_ledger(spark, odd).select("item").distinct().collect()]
     parent = {i: i for i in items}
