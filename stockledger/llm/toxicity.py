@@ -216,9 +216,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> Toxi
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(characters)
         for batch in batches:
-            found = [sorted(word_features(restorer.restore(t.as_py()))) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int32()), pa.array(found, pa.list_(pa.string()))],
-                                             ["toxic", "features"])
+            # A text has far more features than words, so a few texts at a time.
+            for part in (batch.slice(at, 50) for at in range(0, len(batch), 50)):
+                found = [sorted(word_features(restorer.restore(t.as_py()))) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int32()), pa.array(found, pa.list_(pa.string()))],
+                                                 ["toxic", "features"])
 
     rows = texts.mapInArrow(features, "toxic int, features array<string>").checkpoint()
     totals = rows.agg(F.count(F.lit(1)), F.sum("toxic")).first()
