@@ -35,6 +35,9 @@ WORDS, SIMILARITY, RECALL, BAND_ROWS = 5, 0.8, 0.999, 5
 #: Sets and n-grams in a block; two blocks are compared at a time.
 BLOCK_SETS, BLOCK_GRAMS = 1_000, 1_000_000
 
+#: Rows of a lookup table, of up to 150 bytes each, that go to every task; beyond that both sides are shuffled.
+MOST_SENT = 200_000
+
 
 def n_bands(similarity: float = SIMILARITY, recall: float = RECALL, rows: int = BAND_ROWS) -> int:
     """Bands needed so that a pair at ``similarity`` shares one with probability ``recall``."""
@@ -100,6 +103,11 @@ def _linked(group: pd.DataFrame, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"set": names, "n_links": links @ copies, "reached": names[root]})
 
 
+def _sent_if_small(table: DataFrame) -> DataFrame:
+    """A written table, broadcast while it has at most ``MOST_SENT`` rows, so that the texts it is joined to stay in place."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, class_id, n_links``.
 
@@ -145,8 +153,7 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, similarity: float = SIM
     blocks = members.groupBy("root").agg(F.ceil(F.greatest(
         F.count(F.lit(1)) / BLOCK_SETS, F.sum("n_grams") / BLOCK_GRAMS)).cast("int").alias("n_blocks"))
     members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("set"), "n_blocks").cast("int")).drop("n_grams")
-    # A written table has a known size: while it is small, Spark sends it to the texts instead of shuffling them.
-    members = save_table(members, new_table_path(spark, "similar_sets"))
+    members = _sent_if_small(save_table(members, new_table_path(spark, "similar_sets")))
     # Each set goes once to every pair of blocks that its own is part of.
     pairs = (
         texts.join(members, "digest").dropDuplicates(["set"]).withColumn("grams", grams_of("text")).drop("text")
@@ -179,6 +186,5 @@ def one_of_each_class(docs: DataFrame) -> DataFrame:
     named = classes.join(rows.select("row", "given.doc_id"), "row").checkpoint()
     stays = named.groupBy("class_id").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("stays"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    # Written for the same reason as the similar sets: few rows go, and then no text moves.
-    extra = save_table(named.join(stays, "class_id").where("row != stays").select("row"), new_table_path(spark, "near_copies"))
+    extra = _sent_if_small(save_table(named.join(stays, "class_id").where("row != stays").select("row"), new_table_path(spark, "near_copies")))
     return unpacked(rows.join(extra, "row", "left_anti"), docs.columns)

@@ -48,6 +48,7 @@ def test_large_groups_are_compared_in_blocks(documents, words, monkeypatch):
     base = words(60, 5).split()
     texts = [" ".join(base + [f"end{i}"]) for i in range(40)]
     whole = near_duplicates.near_duplicates(documents(texts)).orderBy("doc_id").collect()
+    monkeypatch.setattr(near_duplicates, "MOST_SENT", 0)  # the lookup tables are shuffled
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 7)
     assert near_duplicates.near_duplicates(documents(texts)).orderBy("doc_id").collect() == whole
     assert {(r["class_id"], r["n_links"]) for r in whole} == {(0, 39)}
