@@ -7,14 +7,17 @@ therefore finds every pair within distance k, and the exact distance is then
 checked with Spark's built-in ``levenshtein``. Variants are built with
 higher-order array functions, entirely inside the JVM.
 
-The number of variants grows with a power of the length, so long names are cut
-into k + 1 pieces instead: k edits leave one of them whole, moved by at most k
-characters. Short names are not, as many of them share a piece like a bottle size.
+The number of variants grows with a power of the length, so all but short names
+are cut into k + 4 pieces instead: k edits touch at most k of them, and what is left
+when those are taken out is the same in both texts. Four pieces always count, so names
+that share only their pack or strength are not compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import combinations, product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import spelling_form
@@ -22,7 +25,7 @@ from stockledger.operators.components import component_roots
 
 
 #: Longest catalog name that is found by its deletion variants; longer ones are found by their pieces.
-SHORT_NAME = 40
+SHORT_NAME = 12
 
 
 def _drop_one(text: str) -> str:
@@ -42,33 +45,33 @@ def deletion_variants(c: str, k: int) -> Column:
     return F.expr(f"array_distinct(concat(array({c}), {one}, {two}))")
 
 
-def _piece(text: str, length: str, k: int, shift: str) -> str:
-    """SQL for piece ``i`` of the ``k + 1`` pieces of a name of ``length``, read in ``text`` at ``shift`` characters from its place."""
-    start, end = f"int(i * {length} div {k + 1})", f"int((i + 1) * {length} div {k + 1})"
-    return f"struct({length} AS length, i, substring({text}, {start} + {shift} + 1, {end} - {start}) AS piece)"
-
+def _without_pieces(text: str, length: Column, pieces: Column, growth: list[Column]) -> Column:
+    """Hash of what is left of ``text`` without some ``pieces`` of a text of ``length``, which
+    are each longer by their ``growth`` here."""
+    n_pieces = len(growth) + 4
+    start, shift, left = F.lit(0), F.lit(0), []
+    for i, more in enumerate(growth):
+        cut = F.floor(pieces[i] * length / n_pieces).cast("int")
+        left.append(F.substring(text, start + shift + 1, cut - start))
+        start, shift = F.floor((pieces[i] + 1) * length / n_pieces).cast("int"), shift + more
+    return F.xxhash64(length, pieces, *left, F.substring(text, start + shift + 1, length))
 
-def own_pieces(c: str, k: int) -> Column:
-    """The ``k + 1`` pieces of a name."""
-    return F.expr(f"transform(sequence(0, {k}), i -> {_piece(c, f'char_length({c})', k, '0')})")
 
+def own_remainders(df: DataFrame, text: str, k: int) -> DataFrame:
+    """``df`` with a row for every way to take ``k`` of the ``k + 4`` pieces out of ``text``; ``v`` stands for the rest."""
+    ways = [F.array(*map(F.lit, pieces)) for pieces in combinations(range(k + 4), k)]
+    cut = df.withColumn("_pieces", F.explode(F.array(*ways)))
+    return cut.withColumn("v", _without_pieces(text, F.char_length(text), F.col("_pieces"), [F.lit(0)] * k)).drop("_pieces")
 
-def pieces_within(c: str, k: int) -> Column:
-    """Every piece that a name within ``k`` edits of the text may share with it."""
-    shifts = f"sequence(greatest(-{k}, -int(i * n div {k + 1})), {k})"
-    of_length = f"flatten(transform(sequence(0, {k}), i -> transform({shifts}, s -> {_piece(c, 'n', k, 's')})))"
-    lengths = f"sequence(greatest(char_length({c}) - {k}, 0), char_length({c}) + {k})"
-    return F.expr(f"array_distinct(flatten(transform({lengths}, n -> {of_length})))")
 
-
-def _lengths_near(df: DataFrame, col: str, other: DataFrame, other_col: str, k: int) -> DataFrame:
-    """Rows of ``df`` whose text length is within ``k`` of some length in ``other``."""
-    lengths = other.select(
-        F.explode(
-            F.sequence(F.char_length(other_col) - k, F.char_length(other_col) + k)
-        ).alias("_len")
-    ).distinct()
-    return df.join(lengths, F.char_length(col) == F.col("_len"), "left_semi")
+def remainders_within(df: DataFrame, text: str, k: int) -> DataFrame:
+    """``df`` with a row for every remainder ``v`` that a text within ``k`` edits may share with ``text``."""
+    changes = [c for c in product(range(-k, k + 1), repeat=k) if sum(map(abs, c)) <= k]
+    ways = [F.array(*map(F.lit, pieces + c)) for pieces in combinations(range(k + 4), k) for c in changes]
+    growth = [F.col("_way")[k + i] for i in range(k)]
+    cut = df.withColumn("_way", F.explode(F.array(*ways)))
+    rest = _without_pieces(text, F.char_length(text) - sum(growth), F.slice("_way", 1, k), growth)
+    return cut.withColumn("v", rest).drop("_way")
 
 
 def item_fuzzy_catalog_match(unmatched: DataFrame, catalog: DataFrame, max_distance: int = 2) -> DataFrame:
@@ -77,19 +80,17 @@ def item_fuzzy_catalog_match(unmatched: DataFrame, catalog: DataFrame, max_dista
     items = unmatched.select("item").distinct()
     entries = catalog.where(F.col("company_name").isNotNull()).select("sno", "product_name", "company_name")
     names = entries.select("product_name").distinct()
-    items = _lengths_near(items, "item", names, "product_name", max_distance)
-    names = _lengths_near(names, "product_name", items, "item", max_distance)
     item_length, name_length = F.char_length("item"), F.char_length("product_name")
-    short = items.where(item_length <= SHORT_NAME + max_distance).select("item", F.explode(deletion_variants("item", max_distance)).alias("v")).join(
-        names.where(name_length <= SHORT_NAME).select("product_name", F.explode(deletion_variants("product_name", max_distance)).alias("v")), "v")
-    long = items.where(item_length > SHORT_NAME - max_distance).select("item", F.explode(pieces_within("item", max_distance)).alias("v")).join(
-        names.where(name_length > SHORT_NAME).select("product_name", F.explode(own_pieces("product_name", max_distance)).alias("v")), "v")
-    pairs = short.drop("v").unionByName(long.drop("v")).distinct()
-    near = pairs.withColumn("distance", F.levenshtein("item", "product_name")).where(
-        F.col("distance") <= max_distance
-    )
-    best = near.groupBy("item").agg(F.min("distance").alias("best"))
-    chosen = near.join(best, "item").where((F.col("distance") == F.col("best")) & (F.col("best") >= 1))
+    # Spark does not foresee how many keys a name gets, and would broadcast them all.
+    short = items.where(item_length <= SHORT_NAME + max_distance).withColumn("v", F.explode(deletion_variants("item", max_distance))).join(
+        names.where(name_length <= SHORT_NAME).withColumn("v", F.explode(deletion_variants("product_name", max_distance))).hint("merge"), "v")
+    long = own_remainders(items.where(item_length > SHORT_NAME - max_distance), "item", max_distance).join(
+        remainders_within(names.where(name_length > SHORT_NAME), "product_name", max_distance).hint("merge"), "v")
+    # Measured before repeated pairs are dropped, so that only near ones move.
+    distance = F.levenshtein("item", "product_name", max_distance)
+    near = short.drop("v").unionByName(long.drop("v")).withColumn("distance", distance).where("distance >= 0").distinct()
+    best = F.min("distance").over(Window.partitionBy("item"))
+    chosen = near.withColumn("best", best).where((F.col("distance") == F.col("best")) & (F.col("best") >= 1))
     return chosen.join(entries, "product_name").select(
         "item", "sno", "product_name", "company_name", F.col("distance").cast("int")
     )

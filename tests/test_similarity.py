@@ -7,7 +7,14 @@ import random
 from pyspark.sql import functions as F
 
 from stockledger.operators.components import component_roots
-from stockledger.operators.similarity import connected_labels, deletion_variants, item_fuzzy_catalog_match, item_name_clusters
+from stockledger.operators.similarity import (
+    connected_labels,
+    deletion_variants,
+    item_fuzzy_catalog_match,
+    item_name_clusters,
+    own_remainders,
+    remainders_within,
+)
 from stockledger.plans import jobs
 
 
@@ -47,7 +54,7 @@ def test_fuzzy_match_equals_brute_force(spark, medium):
 def test_short_and_long_names_equal_brute_force(spark):
     """Made-up names around the length where the search changes its way, and very long ones, each with up to three edits."""
     rng = random.Random(5)
-    names = ["".join(rng.choice("ABµ ") for _ in range(n)) for n in [1, 2, 3, *range(36, 46), 250, 251]]
+    names = ["".join(rng.choice("ABµ ") for _ in range(n)) for n in [1, 2, 3, *range(10, 17), *range(36, 46), 250, 251]]
     items = {"", "A"}
     for name in names:
         for edits in (0, 1, 2, 2, 2, 3):
@@ -67,6 +74,29 @@ def test_short_and_long_names_equal_brute_force(spark):
     assert any(len(item) > 200 for item, _, _ in expected)
 
 
+def test_search_keys_do_not_grow_with_the_length(spark):
+    """Made-up names: 36 characters have as few keys as 18, each side of the search."""
+    names = spark.createDataFrame([("ABCDEFGHI" * 2,), ("ABCDEFGHI" * 4,)], "s string")
+    for keys, most in ((own_remainders, 15), (remainders_within, 195)):
+        assert {r["count"] for r in keys(names, "s", 2).groupBy("s").count().collect()} == {most}
+
+
+def test_names_with_one_pack_are_not_compared(spark):
+    """Made-up catalog: 300 names with the same strength and pack, none of them near another."""
+    rng = random.Random(3)
+    names = spark.createDataFrame([("".join(rng.choices("ABCDEFGH", k=12)) + " 500MG TAB 10S",) for _ in range(300)], "s string")
+    pairs = own_remainders(names, "s", 2).join(remainders_within(names.withColumnRenamed("s", "t"), "t", 2), "v")
+    assert pairs.where("s <> t").select("s", "t").distinct().count() < 300
+
+
+def test_search_keys_are_not_broadcast(spark):
+    """However small the catalog is believed to be, as its keys are many times larger."""
+    items = spark.createDataFrame([("ZENTROFEXLA 10S",)], "item string")
+    catalog = spark.createDataFrame([("1", "ZENTROFEXLA 15S", "X")], "sno string, product_name string, company_name string")
+    plan = item_fuzzy_catalog_match(items, catalog)._jdf.queryExecution().sparkPlan().toString()
+    assert len([line for line in plan.splitlines() if "SortMergeJoin [v#" in line]) == 2
+
+
 def test_clusters_equal_brute_force(spark, odd):
     items = [r.item for r in jobs.statement_ledger(spark, odd).select("item").distinct().collect()]
     parent = {i: i for i in items}
