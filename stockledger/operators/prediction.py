@@ -5,8 +5,11 @@ Each word of a catalog name (upper case, space runs collapsed) votes for the
 companies it appears under, in proportion to how often it appears under each,
 weighted by its inverse document frequency log(N / n_w): a brand word found
 in few entries decides, while pack words found everywhere only break ties.
-Scoring an item joins its words to the word-company votes, so an item is
-paired only with the companies that share a word with it.
+
+A pack word such as TAB votes for nearly every company. So an item is paired only
+with the companies of its rare words, and its common words add their votes for
+those. Any other company gets votes from the common words alone, and the best of
+these is found once for all items with the same common words.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.text import first_token, spelling_form
+from stockledger.session import work_dir
+
+
+#: A word found under more companies than this is common. The predictions do not depend on it.
+RARE_WORD_COMPANIES = 16
 
 
 def name_words(name: Column) -> Column:
@@ -53,30 +61,51 @@ def train_company_model(entries: DataFrame) -> dict[str, DataFrame]:
     return {"votes": votes, "prior": prior}
 
 
+def _best_company(tallies: DataFrame, key: str) -> DataFrame:
+    """The company with the largest vote for each ``key``, the first by name among equals: ``key, vote, company_name``."""
+    best = F.min(F.struct((-F.col("vote")).alias("less"), "company_name"))
+    return tallies.groupBy(key).agg(best.alias("best")).select(
+        key, (-F.col("best.less")).alias("vote"), F.col("best.company_name").alias("company_name"))
+
+
+def known_words(votes: DataFrame, names: DataFrame) -> DataFrame:
+    """Each ``name`` with its ``rare`` and ``common`` words that have votes, and the ``total`` of all votes it gets."""
+    known = votes.groupBy("word").agg(
+        F.sum("vote").alias("all_votes"), (F.count(F.lit(1)) > RARE_WORD_COMPANIES).alias("is_common"))
+    words = names.select("name", F.explode_outer(name_words(F.col("name"))).alias("word")).join(known, "word", "left")
+    return words.groupBy("name").agg(
+        F.collect_set(F.when(~F.col("is_common"), F.col("word"))).alias("rare"),
+        F.array_sort(F.collect_set(F.when(F.col("is_common"), F.col("word")))).alias("common"),
+        F.sum("all_votes").alias("total"),
+    )
+
+
+def companies_of_rare_words(votes: DataFrame, names: DataFrame) -> DataFrame:
+    """``name, company_name, vote`` for the companies that a rare word of the name votes for,
+    with the votes of all its words. ``names`` as from :func:`known_words`."""
+    pairs = names.select("name", "rare", "common", F.explode("rare").alias("word")).join(votes, "word").select(
+        "name", "rare", "common", "company_name").distinct()
+    words = pairs.select("name", "company_name", F.explode(F.concat("rare", "common")).alias("word"))
+    return words.join(votes, ["word", "company_name"]).groupBy("name", "company_name").agg(F.sum("vote").alias("vote"))
+
+
 def predict_companies(model: dict[str, DataFrame], names: DataFrame) -> DataFrame:
     """The company with the largest vote for each ``name`` row, and its share of all
     votes the name received (0 when none of its words is known)."""
-    words = names.select("name", F.explode(name_words(F.col("name"))).alias("word")).distinct()
-    tallies = (
-        words.join(model["votes"], "word")
-        .groupBy("name", "company_name")
-        .agg(F.sum("vote").alias("vote"))
-    )
-    w = Window.partitionBy("name")
-    ranked = (
-        tallies.withColumn("total", F.sum("vote").over(w))
-        .withColumn("rn", F.row_number().over(w.orderBy(F.col("vote").desc(), "company_name")))
-        .where("rn = 1")
-        .select(
-            "name",
-            F.col("company_name").alias("predicted_company"),
-            F.coalesce(F.try_divide(F.col("vote"), F.col("total")), F.lit(0.0)).alias("score"),
-        )
-    )
-    unknown = names.join(ranked, "name", "left_anti").select(
-        "name", model["prior"].scalar().alias("predicted_company"), F.lit(0.0).alias("score")
+    work_dir(names.sparkSession)  # checkpoints need their folder
+    votes = model["votes"].checkpoint()
+    split = known_words(votes, names).checkpoint()
+    by_common = split.select("common").distinct().withColumn("word", F.explode("common")).join(votes, "word").groupBy(
+        "common", "company_name").agg(F.sum("vote").alias("vote"))
+    # If a rare word votes for this company too, its vote by all words is no smaller.
+    of_common = split.join(_best_company(by_common, "common"), "common").select("name", "company_name", "vote")
+    best = _best_company(companies_of_rare_words(votes, split).unionByName(of_common), "name")
+    share = F.coalesce(F.least(F.try_divide(F.col("vote"), F.col("total")), F.lit(1.0)), F.lit(0.0))
+    return split.select("name", "total").join(best, "name", "left").select(
+        "name",
+        F.coalesce(F.col("company_name"), model["prior"].scalar()).alias("predicted_company"),
+        F.when(F.col("company_name").isNull(), F.lit(0.0)).otherwise(share).alias("score"),
     )
-    return ranked.unionByName(unknown)
 
 
 def first_token_baseline(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from stockledger.operators.prediction import companies_of_rare_words, known_words, predict_companies, train_company_model
 from stockledger.plans import jobs
 
 
@@ -31,6 +32,40 @@ def test_one_prediction_per_unmatched_item(spark, medium, caplog):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
+def test_predictions_equal_a_vote_over_all_companies(spark):
+    """Made-up catalog: 40 companies share the pack words, so these are common; some items have only such words or none known."""
+    entries = spark.createDataFrame(
+        [(f"BRAND{i % 60} {('TAB', 'CAP', 'SYP')[i % 3]} {i % 7}S", f"C{i * i % 41}") for i in range(900)], "product_name string, company_name string")
+    items = [f"BRAND{i} {form} {i % 7}S" for i in range(50, 70) for form in ("TAB", "SYP", "GEL")] + ["TAB", "GEL", "CAP 3S", ""]
+    names = spark.createDataFrame([(i,) for i in items], "name string")
+    model = train_company_model(entries)
+    votes = {}
+    for r in model["votes"].collect():
+        votes.setdefault(r.word, {})[r.company_name] = r.vote
+    prior = model["prior"].first().company_name
+    got = {r.name: r for r in predict_companies(model, names).collect()}
+    assert set(got) == set(items)
+    for item in items:
+        tally = {}
+        for word in set(item.split()):
+            for company, vote in votes.get(word, {}).items():
+                tally[company] = tally.get(company, 0) + vote
+        if not tally:
+            assert (got[item].predicted_company, got[item].score) == (prior, 0.0)
+            continue
+        most = max(tally.values())
+        assert abs(tally[got[item].predicted_company] - most) < 1e-9, item
+        assert abs(got[item].score - most / sum(tally.values())) < 1e-9, item
+
+
+def test_pack_words_do_not_pair_items_with_every_company(spark):
+    """Made-up catalog: 200 companies, each with a brand of its own, in the same pack."""
+    entries = spark.createDataFrame([(f"BRAND{i} TAB 10S", f"C{i}") for i in range(200)] + [("OTHER", "X")], "product_name string, company_name string")
+    names = spark.createDataFrame([(f"BRAND{i} TAB 10S NEW",) for i in range(100)], "name string")
+    votes = train_company_model(entries)["votes"]
+    assert companies_of_rare_words(votes, known_words(votes, names)).count() == 100
+
+
 def test_issue_forecast(spark, small):
     f = jobs.issue_forecast(spark, small)
     companies = jobs.company_monthly_values(spark, small).select("company_name").distinct()
