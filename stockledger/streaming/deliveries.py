@@ -48,7 +48,10 @@ def delivery_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Deliveries as stream rows: each file record with each of its lines, or once with
     null line columns when it has none."""
     line_cols = lines.select("file_id", "line_id", "line_no", *RAW_CELLS)
-    return files.join(line_cols, "file_id", "left").select(*DELIVERY_SCHEMA.fieldNames())
+    # Two joins, since an outer join would shuffle all lines even for a handful of files.
+    empty = files.join(lines.select("file_id").distinct(), "file_id", "left_anti")
+    return line_cols.join(files, "file_id").select(*DELIVERY_SCHEMA.fieldNames()).unionByName(
+        empty.select(*FILE_COLUMNS), allowMissingColumns=True)
 
 
 def read_delivery_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -72,12 +75,19 @@ def _accepted(newest: DataFrame) -> DataFrame:
         "file_path", "file_id", "arrived_at", statement_month(F.col("file_path")).alias("inventory_month"))
 
 
+def _once(lines: DataFrame) -> DataFrame:
+    """``lines`` with each ``line_id`` once. The lines themselves are only shuffled where ids repeat."""
+    repeated = lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("line_id").checkpoint()
+    if repeated.isEmpty():
+        return lines
+    return lines.join(repeated, "line_id", "left_anti").unionByName(
+        lines.join(repeated, "line_id", "left_semi").dropDuplicates(["line_id"]))
+
+
 def _cleaned(batch: DataFrame, newest: DataFrame) -> DataFrame:
     """Ledger lines of the batch's accepted deliveries, with ``file_id`` and ``file_path``."""
-    lines = batch.where(F.col("line_id").isNotNull()).select(
-        "line_id", "depot", "file_id", "line_no", *RAW_CELLS
-    ).dropDuplicates(["line_id"])
-    return clean_statement_lines(raw_statement_lines(_accepted(newest), lines))
+    lines = batch.where(F.col("line_id").isNotNull()).select("line_id", "depot", "file_id", "line_no", *RAW_CELLS)
+    return clean_statement_lines(raw_statement_lines(_accepted(newest), _once(lines)))
 
 
 def quarantine(newest: DataFrame, batch: DataFrame, path: str, batch_id: int) -> None:

@@ -98,3 +98,13 @@ def test_company_values_stream_equals_batch(spark, small):
     for folder, (op, _, _) in REPORTS.items():
         streamed = read_report(spark, f"{base}/reports/{folder}", folder)
         assert same(streamed, getattr(jobs, op)(spark, small)), folder
+
+
+def test_lines_of_a_batch_are_not_shuffled(spark, small):
+    t = load_tables(spark, small)
+    batch = sd.delivery_rows(t.files, t.lines)
+    newest = sd.newest_deliveries(batch)
+    cleaned = sd._cleaned(batch, newest)
+    assert "Exchange hashpartitioning(line_id" not in cleaned._jdf.queryExecution().sparkPlan().toString()
+    # Made-up accident: everything landed twice.
+    assert same(sd._cleaned(batch.unionByName(batch), newest), cleaned)
