@@ -27,7 +27,7 @@ from stockledger.operators.cleaning import clean_statement_lines
 from stockledger.operators.matching import attach_companies
 from stockledger.plans.report_writing import write_all_reports
 from stockledger.schema import LEDGER_COLUMNS, RAW_CELLS, STATEMENT_FILES_SCHEMA, VALUES
-from stockledger.session import work_dir
+from stockledger.session import passing_table, work_dir
 from stockledger.sources.deliveries import (
     latest_deliveries,
     raw_statement_lines,
@@ -163,9 +163,13 @@ class CompanyValuesUpsert:
         if not months:
             return
         matched = attach_companies(_cleaned(batch, newest), self.catalog)
-        sums = matched.groupBy("file_path", "company_name", "inventory_month").agg(*[F.sum(v).alias(v) for v in VALUES])
-        self.contributions.publish(sums.sortWithinPartitions("inventory_month"), accepted, batch_id)
-        self.items.publish(reports.item_stock_sums(matched, ["file_path", "company_name", "item"]), accepted, batch_id)
+        per_item = reports.item_stock_sums(
+            matched, ["file_path", "inventory_month", "company_name", "item"], *[F.sum(v).alias(v) for v in VALUES])
+        with passing_table(per_item, "delivery_sums") as per_item:  # the lines are read once for both tables
+            sums = per_item.groupBy("file_path", "company_name", "inventory_month").agg(
+                *[F.sum(v).cast(per_item.schema[v].dataType).alias(v) for v in VALUES])
+            self.contributions.publish(sums.sortWithinPartitions("inventory_month"), accepted, batch_id)
+            self.items.publish(per_item.drop("inventory_month", *VALUES), accepted, batch_id)
         touched = self.contributions.read(spark).where(F.col("inventory_month").isin(months))
         listed = accepted.select("inventory_month").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.values.publish(reports.company_monthly_values(touched), listed, batch_id)

@@ -108,3 +108,23 @@ def test_lines_of_a_batch_are_not_shuffled(spark, small):
     assert "Exchange hashpartitioning(line_id" not in cleaned._jdf.queryExecution().sparkPlan().toString()
     # Made-up accident: everything landed twice.
     assert same(sd._cleaned(batch.unionByName(batch), newest), cleaned)
+
+
+def test_values_stream_matches_lines_once(spark, small, monkeypatch):
+    t = load_tables(spark, small)
+    rows = spark.sparkContext.accumulator(0)
+    attach = sd.attach_companies
+
+    def counted(batches):
+        for b in batches:
+            rows.add(b.num_rows)
+            yield b
+
+    def attach_counted(lines, catalog):
+        matched = attach(lines, catalog)
+        return matched.mapInArrow(counted, matched.schema)
+
+    monkeypatch.setattr(sd, "attach_companies", attach_counted)
+    handler = sd.CompanyValuesUpsert(product_catalog(t.products), tempfile.mkdtemp(prefix="stream-"))
+    handler(sd.delivery_rows(t.files, t.lines), 0)
+    assert rows.value == handler.items.read(spark).agg(F.sum("n_rows")).first()[0] > 0
