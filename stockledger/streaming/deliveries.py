@@ -174,8 +174,8 @@ class CompanyValuesUpsert:
         listed = accepted.select("inventory_month").distinct().withColumn("batch_id", F.lit(batch_id).cast("long"))
         self.values.publish(reports.company_monthly_values(touched), listed, batch_id)
         if self.reports_dir:
-            sums = reports.company_month_sums(self.contributions.read(spark))
-            write_all_reports(sums, reports.dsi_from_partial_sums(self.items.read(spark)), self.reports_dir)
+            with passing_table(reports.company_month_sums(self.contributions.read(spark)), "company_month_sums") as sums:
+                write_all_reports(sums, reports.dsi_from_partial_sums(self.items.read(spark)), self.reports_dir)
 
 
 def read_company_values(spark: SparkSession, base_path: str) -> DataFrame:

@@ -128,3 +128,12 @@ def test_values_stream_matches_lines_once(spark, small, monkeypatch):
     handler = sd.CompanyValuesUpsert(product_catalog(t.products), tempfile.mkdtemp(prefix="stream-"))
     handler(sd.delivery_rows(t.files, t.lines), 0)
     assert rows.value == handler.items.read(spark).agg(F.sum("n_rows")).first()[0] > 0
+
+
+def test_streamed_reports_share_one_table_of_sums(spark, small, monkeypatch):
+    t = load_tables(spark, small)
+    plans = []
+    monkeypatch.setattr(sd, "write_all_reports", lambda sums, *_: plans.append(sums._jdf.queryExecution().optimizedPlan().toString()))
+    base = tempfile.mkdtemp(prefix="stream-")
+    sd.CompanyValuesUpsert(product_catalog(t.products), f"{base}/state", f"{base}/reports")(sd.delivery_rows(t.files, t.lines), 0)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
