@@ -33,18 +33,32 @@ from stockledger.session import new_table_path, save_table, work_dir
 CLASSES, UNITS, WINDOW, LANES = 128, 16, 32, 256
 #: Passes that together read the training texts once. Every task knows the counts of words that make up
 #: at least one in so many tokens, so there are no more such words than that.
-ROUNDS, FREQUENT = 3, 100_000
+ROUNDS, FREQUENT = 3, 1_000_000
+
+#: An output weight of the network is at most this far from 0.
+MOST_WEIGHT = 5.0
 
 END_WORD, END = 0, CLASSES - 1
 
 
+def _openings(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and first two bytes of the words."""
+    starts, ends = word_edges(data)
+    letters = np.frombuffer(data + b"\0", np.uint8)
+    second = letters[np.minimum(starts + 1, len(data))] * (ends - starts > 1)
+    return starts, ends, letters[starts] * np.int64(256) + second
+
+
+def openings_of(text: str | None) -> np.ndarray:
+    """The first two bytes of each word of a text."""
+    return _openings((text or "").encode().lower())[2]
+
+
 def words_of(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The hash (never ``END_WORD``) and the first two bytes of each word of a text."""
     data = (text or "").encode().lower()
-    starts, ends = word_edges(data)
-    letters = np.frombuffer(data + b"\0", np.uint8).astype(np.int64)
-    second = np.where(ends - starts > 1, letters[np.minimum(starts + 1, len(data))], 0)
-    return span_hashes(prefix_sums(data), starts, ends).view(np.int64) | 1, letters[starts] * 256 + second
+    starts, ends, openings = _openings(data)
+    return span_hashes(prefix_sums(data), starts, ends).view(np.int64) | 1, openings
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -55,8 +69,11 @@ def count_words(texts: DataFrame) -> DataFrame:
             found = [words_of(t.as_py()) for t in batch.column(0)]
             hashes = np.concatenate([np.full(len(found), END_WORD)] + [f[0] for f in found])
             openings = np.concatenate([np.zeros(len(found), np.int64)] + [f[1] for f in found])
-            words, first, n = np.unique(hashes, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(openings[first]), pa.array(n)], ["word", "opening", "n"])
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            n = np.diff(first, append=len(hashes))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[first]), pa.array(openings[order[first]]), pa.array(n)], ["word", "opening", "n"])
 
     return texts.select("text").mapInArrow(count, "word long, opening long, n long").groupBy("word").agg(
         F.first("opening").alias("opening"), F.sum("n").alias("n"))
@@ -76,54 +93,84 @@ class Network:
         sizes = {"inputs": (CLASSES, 3 * h), "state": (h, 3 * h), "out": (h, CLASSES)}
         return cls({k: draw.normal(0, 0.1, s).astype(np.float32) for k, s in sizes.items()} | {"bias": shares.astype(np.float32)})
 
-    def run(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    def step(self, state: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """After one class a lane: the state (units, lanes), and what the backward pass needs.
+
+        An end token starts a text, with an empty state.
+        """
+        h = UNITS
+        before = state * (classes != END).astype(np.float32)
+        own = self.w["state"].T @ before
+        given = np.ascontiguousarray(self.w["inputs"].take(classes, 0).T)
+        gates = given[:2 * h]
+        gates += own[:2 * h]
+        gates *= 0.5
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        new = gates[:h] * own[2 * h:]
+        new += given[2 * h:]
+        np.tanh(new, out=new)
+        return new + gates[h:] * (before - new), before, own[2 * h:], gates[:h], gates[h:], new
+
+    def run(self, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """States after each step (steps, lanes, units), and what the backward pass needs.
 
-        ``inputs`` is (steps, lanes); an end token starts a text, with an empty state.
+        ``inputs`` is (steps, lanes) and ``state`` (lanes, units).
         """
-        h, states, kept = UNITS, np.empty((*inputs.shape, UNITS), np.float32), []
-        given = self.w["inputs"][inputs]
-        going = (inputs != END).astype(np.float32)[:, :, None]
-        for t in range(len(inputs)):
-            before = state * going[t]
-            own = before @ self.w["state"]
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (given[t, :, :2 * h] + own[:, :2 * h]))
-            reset, hold = gates[:, :h], gates[:, h:]
-            new = np.tanh(given[t, :, 2 * h:] + reset * own[:, 2 * h:])
-            state = states[t] = new + hold * (before - new)
-            kept.append((before, own, reset, hold, new))
-        return states, kept
+        state, kept = state.T, np.empty((6, len(inputs), UNITS, inputs.shape[1]), np.float32)
+        for t, classes in enumerate(inputs):
+            parts = self.step(state, classes)
+            state = parts[0]
+            for k, part in zip(kept, parts):
+                k[t] = part
+        return kept[0].transpose(0, 2, 1), kept[1:]
 
     def log_shares(self, states: np.ndarray) -> np.ndarray:
         """Log probabilities of the next class after each state."""
         scores = states.reshape(-1, UNITS) @ self.w["out"] + self.w["bias"]
-        scores -= scores.max(1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
-        return scores
+        return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+
+    def odds(self, state: np.ndarray) -> np.ndarray:
+        """What a state multiplies the usual odds of each next class by (classes, lanes)."""
+        odds = self.w["out"].T @ state
+        return np.exp(odds, out=odds)
 
     def slopes(self, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradient of the mean loss over one window, and the state to carry on."""
-        h, (states, kept) = UNITS, self.run(state, inputs)
-        error = np.exp(self.log_shares(states))
-        error[np.arange(targets.size), targets.ravel()] -= 1
-        error /= targets.size
-        out = {"out": states.reshape(-1, h).T @ error, "bias": error.sum(0), "state": np.zeros_like(self.w["state"])}
-        above, given = (error @ self.w["out"].T).reshape(states.shape), np.empty((*inputs.shape, 3 * h), np.float32)
-        later = np.zeros_like(state)
-        for t in range(len(inputs) - 1, -1, -1):
-            before, own, reset, hold, new = kept[t]
+        """Gradient of the mean loss over one window (steps, lanes), and the state to carry on."""
+        h, (steps, lanes) = UNITS, inputs.shape
+        states, (before, own, reset, hold, new) = self.run(state, inputs)
+        out, each = {k: np.zeros_like(w) for k, w in self.w.items()}, np.arange(lanes)
+        # The bias is a factor of each class, applied to the sums and not to every lane.
+        usual = np.exp(self.w["bias"])
+        back, above = self.w["out"] * usual, np.empty((steps, h, lanes), np.float32)
+        for t in range(steps):
+            error = self.odds(states[t].T)
+            total = usual @ error
+            error[targets[t], each] -= total / usual[targets[t]]
+            fair = 1 / total / targets.size
+            out["out"] += (error @ (states[t].T * fair).T).T
+            out["bias"] += error @ fair
+            above[t] = (back @ error) * fair
+        out["out"] *= usual
+        out["bias"] *= usual
+        to_new, to_hold, to_reset = (1 - hold) * (1 - new * new), (before - new) * hold * (1 - hold), own * reset * (1 - reset)
+        given, d_own, later = np.empty((steps, 3 * h, lanes), np.float32), np.empty((3 * h, lanes), np.float32), np.zeros((h, lanes), np.float32)
+        for t in range(steps - 1, -1, -1):
             slope = above[t] + later
-            d_new = slope * (1 - hold) * (1 - new * new)
-            given[t, :, :h] = d_new * own[:, 2 * h:] * reset * (1 - reset)
-            given[t, :, h:2 * h] = slope * (before - new) * hold * (1 - hold)
-            given[t, :, 2 * h:] = d_new
-            d_own = given[t].copy()
-            d_own[:, 2 * h:] *= reset
-            out["state"] += before.T @ d_own
-            later = (slope * hold + d_own @ self.w["state"].T) * (inputs[t] != END)[:, None]
-        which = np.zeros((inputs.size, CLASSES), np.float32)
-        which[np.arange(inputs.size), inputs.ravel()] = 1
-        out["inputs"] = which.T @ given.reshape(-1, 3 * h)
+            d_new = np.multiply(slope, to_new[t], out=given[t, 2 * h:])
+            np.multiply(d_new, to_reset[t], out=given[t, :h])
+            np.multiply(slope, to_hold[t], out=given[t, h:2 * h])
+            d_own[:2 * h] = given[t, :2 * h]
+            np.multiply(d_new, reset[t], out=d_own[2 * h:])
+            out["state"] += before[t] @ d_own.T
+            later = (slope * hold[t] + self.w["state"] @ d_own) * (inputs[t] != END).astype(np.float32)
+        # The slopes of each class's weights, side by side.
+        order = np.argsort(inputs.ravel(), kind="stable")
+        given = given.transpose(0, 2, 1).reshape(-1, 3 * h)[order]
+        ends = np.cumsum(np.bincount(inputs.ravel(), minlength=CLASSES))
+        for i, (start, end) in enumerate(zip([0, *ends], ends)):
+            out["inputs"][i] = np.ones(end - start, np.float32) @ given[start:end]
         return out, states[-1]
 
     def train(self, tokens: np.ndarray, moments: dict) -> None:
@@ -143,34 +190,39 @@ class Network:
                 moments[k] = first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope * slope
                 fair = np.sqrt(second / (1 - 0.99 ** moments["step"])) + 1e-8
                 self.w[k] = (self.w[k] - 0.01 * first / (1 - 0.9 ** moments["step"]) / fair).astype(np.float32)
+            # No unit exceeds 1, so the exponential of a class's score stays finite.
+            np.clip(self.w["out"], -MOST_WEIGHT, MOST_WEIGHT, out=self.w["out"])
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Natural log probability of the classes of each text, its end token included.
 
-        Texts are laid end to end in lanes of about equal length, longest first.
+        Texts are laid end to end in lanes of about equal length, longest first. A lane
+        that has ended takes no more time, so one long text does not hold up the others.
         """
+        if not texts:
+            return np.zeros(0)
         lanes = [(0, i, []) for i in range(min(LANES, len(texts)))]
         for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
             size, lane, own = lanes[0]
             own.append(i)
             heapq.heapreplace(lanes, (size + len(texts[i]) + 1, lane, own))
-        steps = max((size for size, _, _ in lanes), default=0)
-        stream = np.full((steps + 1, len(lanes)), END, np.int64)
-        owner = np.full((steps, len(lanes)), len(texts))
-        for column, (_, _, own) in enumerate(lanes):
-            at = 0
-            for i in own:
-                stream[at + 1:at + 1 + len(texts[i]), column] = texts[i]
-                owner[at:at + 1 + len(texts[i]), column] = i
-                at += 1 + len(texts[i])
-        totals, state = np.zeros(len(texts) + 1), np.zeros((len(lanes), UNITS), np.float32)
-        for at in range(0, steps, WINDOW):
-            inputs, targets = stream[at:min(at + WINDOW, steps)], stream[at + 1:min(at + WINDOW, steps) + 1]
-            states, _ = self.run(state, inputs)
-            state = states[-1]
-            shares = self.log_shares(states)[np.arange(targets.size), targets.ravel()]
-            totals += np.bincount(owner[at:at + WINDOW].ravel(), shares, len(totals))
-        return totals[:-1]
+        lanes.sort(reverse=True)
+        order = [i for _, _, own in lanes for i in own]
+        stream = np.concatenate([x for i in order for x in ([END], texts[i])] + [[END]]).astype(np.uint8)
+        sizes = np.array([size for size, _, _ in lanes])
+        live = len(sizes) - np.cumsum(np.bincount(sizes))  # lanes longer than so many steps
+        usual, each = np.exp(self.w["bias"]), np.arange(len(sizes))
+        places = np.cumsum(sizes) - sizes
+        found, state = np.empty(len(stream) - 1), np.zeros((UNITS, len(lanes)), np.float32)
+        for step in range(sizes[0]):
+            places = places[:live[step]]
+            state = self.step(state[:, :len(places)], stream[places])[0]
+            odds, places = self.odds(state), places + 1
+            following = stream[places]
+            found[places - 1] = np.log(odds[following, each[:len(places)]] / (usual @ odds)) + self.w["bias"][following]
+        totals = np.empty(len(texts))
+        totals[order] = np.add.reduceat(found, np.cumsum([0] + [len(texts[i]) + 1 for i in order[:-1]]))
+        return totals
 
 
 @dataclass
@@ -193,8 +245,8 @@ def _train_round(texts: DataFrame, network: Network, classes: np.ndarray) -> Net
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, moments, read = Network(dict(network.w)), {}, 0
         for batch in batches:
-            texts = [classes[words_of(t.as_py())[1]] for t in batch.column(0)]
-            tokens = np.concatenate([x for t in texts for x in ([END], t)] + [[END]]).astype(np.int64)
+            texts = [classes[openings_of(t.as_py())] for t in batch.column(0)]
+            tokens = np.concatenate([x for t in texts for x in ([END], t)] + [[END]]).astype(np.uint8)
             own.train(tokens, moments)
             read += len(tokens)
         if read:
@@ -214,7 +266,7 @@ def fit_language_model(texts: DataFrame, counts: DataFrame) -> LanguageModel:
     """Train on all rows of ``texts`` (``doc_id, text``), whose words ``counts`` has counted."""
     openings = counts.where(F.col("word") != END_WORD).groupBy("opening").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("distinct")).toPandas().sort_values(["n", "opening"], ascending=[False, True])
-    classes = np.full(65_536, CLASSES - 2)
+    classes = np.full(65_536, CLASSES - 2, np.uint8)
     top = openings["opening"].to_numpy(int)[:CLASSES - 2]
     classes[top] = np.arange(len(top))
     ends = counts.where(F.col("word") == END_WORD).agg(F.sum("n")).first()[0] or 0

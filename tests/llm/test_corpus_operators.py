@@ -132,6 +132,22 @@ def test_gradient_of_the_network():
         assert math.isclose(slopes[name][at], (sides[0] - sides[1]) / 0.02, rel_tol=1e-2, abs_tol=1e-6)
 
 
+def test_a_long_text_does_not_hold_up_the_others():
+    class Counted(lm.Network):
+        read = 0
+
+        def step(self, state, classes):
+            self.read += len(classes)
+            return super().step(state, classes)
+
+    draw, net = np.random.default_rng(0), Counted(lm.Network.fresh(np.ones(lm.CLASSES)).w)
+    texts = [draw.integers(0, lm.END, n) for n in (3_000, 0, *range(1, 400))]
+    together = net.score(texts)
+    assert net.read == sum(len(t) + 1 for t in texts)
+    assert np.allclose(together[:20], [net.score([t])[0] for t in texts[:20]], rtol=1e-5)
+    assert len(net.score([])) == 0
+
+
 def test_fingerprints(spark, words):
     a, b = words(300, 1), words(300, 2)
     edited = a[:len(a) // 2] + b[:len(a) // 2]
