@@ -137,8 +137,15 @@ def repeated_strings(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
         .unionByName(single))
 
 
-def _cut(size: int):
-    @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
+def _cut(size: int, characters: bool):
+    """A function of a text and its repeated runs: what is ``kept``, as bytes or as whole characters.
+
+    Each Python step of a task has a worker of its own, which keeps its memory for later
+    tasks. So the bytes become characters here, not in a second step.
+    """
+    kept_type = "string" if characters else "binary"
+
+    @F.arrow_udf(f"struct<kept: {kept_type}, n_removed: long, n_spans: long>")
     def cut(texts: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
         rows = []
         for text, first, last in zip(texts, firsts, lasts):
@@ -152,12 +159,15 @@ def _cut(size: int):
             removed = np.cumsum(depth)[:-1] > 0
             rows.append({"kept": np.frombuffer(data, np.uint8)[~removed].tobytes(), "n_removed": int(removed.sum()),
                          "n_spans": int(np.count_nonzero(np.diff(removed.astype(np.int8), prepend=0) == 1))})
-        return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+        if characters:
+            for row in rows:
+                row["kept"] = row["kept"].decode(errors="ignore")
+        return pa.array(rows, pa.struct([("kept", pa.string() if characters else pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
     return cut
 
 
-def _with_cut(docs: DataFrame, size: int, anchor: int) -> DataFrame:
+def _with_cut(docs: DataFrame, size: int, anchor: int, characters: bool = False) -> DataFrame:
     """The :func:`packed` rows with a struct ``cut`` of what is left of each text.
 
     Rows are told apart by id and text, so neither repeated nor missing ids mix up texts.
@@ -165,7 +175,7 @@ def _with_cut(docs: DataFrame, size: int, anchor: int) -> DataFrame:
     rows = packed(docs).select(F.xxhash64("given.doc_id", "text").alias("doc_id"), "text", "given")
     found = repeated_strings(rows, size, anchor).groupBy("doc_id").agg(
         F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
-    return rows.join(found, "doc_id", "left").select("text", "given", _cut(size)("text", "firsts", "lasts").alias("cut"))
+    return rows.join(found, "doc_id", "left").select("text", "given", _cut(size, characters)("text", "firsts", "lasts").alias("cut"))
 
 
 def remove_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) -> DataFrame:
@@ -185,13 +195,8 @@ def without_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
 
     A column ``n_chars``, if there is one, gets the new length. A null text stays null.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(kept: pa.Array) -> pa.Array:
-        return pa.array([k.as_py().decode(errors="ignore") for k in kept], pa.string())
-
-    left = F.when(F.col("text").isNotNull(), F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(whole_characters("cut.kept")))
-    changed = unpacked(_with_cut(docs, size, anchor).withColumn("text", left), docs.columns)
+    left = F.when(F.col("text").isNotNull(), F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept")))
+    changed = unpacked(_with_cut(docs, size, anchor, characters=True).withColumn("text", left), docs.columns)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return changed

@@ -69,6 +69,12 @@ def test_texts_stay_valid_after_cuts(documents):
     assert left[1]["n_chars"] == 2
 
 
+def test_texts_are_cut_in_one_python_step(documents, capsys):
+    # A second step would give every task a second worker, which keeps its memory after the task.
+    repeated_spans.without_repeated(documents(["x" + "ü" * 30 + "y"]), 21, 15).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_disguised_words_are_restored_and_scored(spark, documents, words):
     # Made-up texts: every third one holds the insult "blorgo".
     texts = [words(40, i) + (" you blorgo ." if i % 3 == 0 else " .") for i in range(240)]
