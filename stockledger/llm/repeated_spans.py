@@ -196,7 +196,9 @@ def without_repeated(docs: DataFrame, size: int = SIZE, anchor: int = ANCHOR) ->
     A column ``n_chars``, if there is one, gets the new length. A null text stays null.
     """
     left = F.when(F.col("text").isNotNull(), F.when(F.col("cut.n_removed") == 0, F.col("text")).otherwise(F.col("cut.kept")))
-    changed = unpacked(_with_cut(docs, size, anchor, characters=True).withColumn("text", left), docs.columns)
+    # A column that only one of the two joins needs would have all texts shuffled for each, so the old length stays behind.
+    carried = [c for c in docs.columns if c != "n_chars"]
+    changed = unpacked(_with_cut(docs.select(*carried), size, anchor, characters=True).withColumn("text", left), carried)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed
+    return changed.select(*docs.columns)

@@ -75,6 +75,19 @@ def test_texts_are_cut_in_one_python_step(documents, capsys):
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
+def test_both_joins_read_one_shuffle_of_the_texts(spark, documents, words, capsys):
+    docs = documents([words(30, i) for i in range(4)]).withColumn("more", F.struct("lang", "source"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        repeated_spans.without_repeated(docs, 21, 15).explain()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert capsys.readouterr().out.count("ReusedExchange") == 1
+
+
 def test_disguised_words_are_restored_and_scored(spark, documents, words):
     # Made-up texts: every third one holds the insult "blorgo".
     texts = [words(40, i) + (" you blorgo ." if i % 3 == 0 else " .") for i in range(240)]
